@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ridelens.functions.dates import month_start, parse_day
 from ridelens.functions.keys import normalize_city_id
 from ridelens.plans.common import MONEY, with_city_name
-from ridelens.sources.tables import Tables
+from ridelens.sources.tables import Tables, tables_job
 
 # log2 of the sketch's register count: 2^14 registers give a relative
 # standard error near 0.8%, and the sketch stays exact for small counts.
@@ -24,6 +24,7 @@ HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
+@tables_job
 def approx_distinct_passengers(tables: Tables, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct passengers per normalised city id and month."""
     day = parse_day("date")
@@ -33,6 +34,7 @@ def approx_distinct_passengers(tables: Tables, lg_k: int = HLL_LG_K) -> DataFram
             .orderBy("city_id", "month"))
 
 
+@tables_job
 def approx_fare_quantiles(tables: Tables, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate median and 95th-percentile fare per city, with the exact fare count."""
     fares = with_city_name(
@@ -53,6 +55,7 @@ def _passenger_counts(trips: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("fare")))
 
 
+@tables_job
 def approx_frequent_passengers(tables: Tables, support: float = 0.001) -> DataFrame:
     """Passengers with at least ``support`` of their city's trips, with exact counts.
 
@@ -70,6 +73,7 @@ def approx_frequent_passengers(tables: Tables, support: float = 0.001) -> DataFr
             .orderBy("city_id", F.col("trips").desc(), "passenger_id"))
 
 
+@tables_job
 def top_passengers_per_city(tables: Tables, n: int = 5) -> DataFrame:
     """The ``n`` passengers with the most distinct trip records in each city.
 

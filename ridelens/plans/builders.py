@@ -17,9 +17,10 @@ from ridelens.functions.dates import month_start, parse_day
 from ridelens.functions.keys import normalize_city_id
 from ridelens.operators.reshape import unpivot_fixed
 from ridelens.plans.common import BUCKET_LABELS
-from ridelens.sources.tables import Tables
+from ridelens.sources.tables import Tables, tables_job
 
 
+@tables_job
 def passenger_trip_counts(tables: Tables) -> DataFrame:
     """Trips per (month, normalised city id, passenger) over distinct trip records.
 
@@ -34,6 +35,7 @@ def passenger_trip_counts(tables: Tables) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips")))
 
 
+@tables_job
 def build_passenger_summary(tables: Tables) -> DataFrame:
     """New, repeat and all passengers per month and city from the trips."""
     counts = passenger_trip_counts(tables)
@@ -44,6 +46,7 @@ def build_passenger_summary(tables: Tables) -> DataFrame:
             .orderBy("month", "city_id"))
 
 
+@tables_job
 def build_repeat_distribution(tables: Tables) -> DataFrame:
     """Dense histogram of repeat passengers by trips taken, buckets 2 to 10-or-more.
 

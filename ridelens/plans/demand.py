@@ -14,7 +14,7 @@ from ridelens.functions.dates import is_weekday, is_weekend, month_start, parse_
 from ridelens.functions.numeric import rounded_quotient, unrounded_quotient
 from ridelens.operators.ranking import label_at_extreme, top_and_bottom
 from ridelens.plans.common import MONEY, lookback_cutoff, with_city_name
-from ridelens.sources.tables import Tables
+from ridelens.sources.tables import Tables, tables_job
 
 
 def _day_type_counts(tables: Tables) -> DataFrame:
@@ -28,11 +28,13 @@ def _day_type_counts(tables: Tables) -> DataFrame:
                  F.sum("weekday_trips").alias("weekday_trips")))
 
 
+@tables_job
 def weekend_weekday_trips(tables: Tables) -> DataFrame:
     """Trip rows per city dated Saturday-Sunday and Monday-Friday, from the trip's own date."""
     return _day_type_counts(tables)
 
 
+@tables_job
 def city_travel_profile(tables: Tables, per_day: bool = False) -> DataFrame:
     """``Tourism`` when weekend trips outnumber weekday trips, else ``Business``.
 
@@ -55,6 +57,7 @@ def _calendar_trip_counts(tables: Tables, month_key) -> DataFrame:
     return joined.groupBy("city_name", "month").agg(F.sum("n").alias("trips"))
 
 
+@tables_job
 def peak_and_low_month(tables: Tables) -> DataFrame:
     """Each city's busiest and quietest month name; ties go to the alphabetically first."""
     counts = _calendar_trip_counts(tables, F.col("month_name"))
@@ -63,6 +66,7 @@ def peak_and_low_month(tables: Tables) -> DataFrame:
         label_at_extreme("month", "trips", "month", highest=False).alias("lowest_trip_month"))
 
 
+@tables_job
 def peak_and_low_month_by_year(tables: Tables) -> DataFrame:
     """Each city's busiest and quietest calendar month, year kept; ties go to the earliest."""
     counts = _calendar_trip_counts(tables, parse_day("start_of_month"))
@@ -71,6 +75,7 @@ def peak_and_low_month_by_year(tables: Tables) -> DataFrame:
         label_at_extreme("month", "trips", "month", highest=False).alias("lowest_trip_month"))
 
 
+@tables_job
 def actual_trips_by_day_type(tables: Tables, as_of=None, months: int = 6) -> DataFrame:
     """Trips and revenue per city and calendar day type.
 
@@ -88,6 +93,7 @@ def actual_trips_by_day_type(tables: Tables, as_of=None, months: int = 6) -> Dat
             .orderBy("city_name", "day_type"))
 
 
+@tables_job
 def top_bottom_cities_by_actual_trips(tables: Tables, n: int = 3) -> DataFrame:
     """The ``n`` cities with the most and the fewest trips taken; cities without trips count 0."""
     per_id = tables.trips.groupBy("city_id").agg(F.count("trip_id").alias("n"))
@@ -97,6 +103,7 @@ def top_bottom_cities_by_actual_trips(tables: Tables, n: int = 3) -> DataFrame:
     return picked.orderBy("_rank_desc").select("city_name", "total_trips")
 
 
+@tables_job
 def monthly_trip_counts(tables: Tables) -> DataFrame:
     """Non-null trip ids per city name and calendar month of a parseable trip date."""
     month = month_start(parse_day("date"))
@@ -107,6 +114,7 @@ def monthly_trip_counts(tables: Tables) -> DataFrame:
             .groupBy("city_name", "month").agg(F.sum("trips").alias("trips")))
 
 
+@tables_job
 def trip_growth_month_over_month(tables: Tables) -> DataFrame:
     """Monthly trips per city with the change from the previous calendar month.
 
@@ -125,6 +133,7 @@ def trip_growth_month_over_month(tables: Tables) -> DataFrame:
             .orderBy("city_name", "month"))
 
 
+@tables_job
 def monthly_trip_series(tables: Tables) -> DataFrame:
     """Per city, the monthly trip counts from its first to its last month, gaps as 0.
 
@@ -143,6 +152,7 @@ def monthly_trip_series(tables: Tables) -> DataFrame:
         .alias("series"))
 
 
+@tables_job
 def smoothed_monthly_trips(tables: Tables, alpha: float = 0.3) -> DataFrame:
     """Exponentially smoothed monthly trips per city.
 
@@ -163,6 +173,7 @@ def smoothed_monthly_trips(tables: Tables, alpha: float = 0.3) -> DataFrame:
             .orderBy("city_name", "month"))
 
 
+@tables_job
 def monthly_trip_trend_forecast(tables: Tables) -> DataFrame:
     """A least-squares line through each city's monthly trips, and next month's forecast.
 
@@ -193,6 +204,7 @@ def monthly_trip_trend_forecast(tables: Tables) -> DataFrame:
             .select("city_name", "months", "intercept", "slope", "forecast_month", "forecast"))
 
 
+@tables_job
 def driver_rating_distribution(tables: Tables) -> DataFrame:
     """Trips per city and driver rating, with each rating's share of the rated trips."""
     per_id = tables.trips.groupBy("city_id", "driver_rating").agg(F.count(F.lit(1)).alias("n"))
@@ -206,6 +218,7 @@ def driver_rating_distribution(tables: Tables) -> DataFrame:
             .orderBy("city_name", "driver_rating"))
 
 
+@tables_job
 def ratings_by_city_month(tables: Tables) -> DataFrame:
     """Mean passenger and driver ratings per city and calendar month, unrounded."""
     month = month_start(parse_day("date"))
@@ -224,6 +237,7 @@ def ratings_by_city_month(tables: Tables) -> DataFrame:
             .orderBy("city_name", "month"))
 
 
+@tables_job
 def passenger_type_mix(tables: Tables) -> DataFrame:
     """Trips per city-month by the app's ``new`` / ``repeat`` tag, and the repeat share."""
     month = month_start(parse_day("date"))

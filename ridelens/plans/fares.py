@@ -15,9 +15,10 @@ from ridelens.functions.dates import month_start, parse_day
 from ridelens.functions.numeric import cents, rounded_quotient, unrounded_quotient
 from ridelens.operators.ranking import extreme_rows
 from ridelens.plans.common import MONEY, with_city_name
-from ridelens.sources.tables import Tables
+from ridelens.sources.tables import Tables, tables_job
 
 
+@tables_job
 def city_fare_trip_summary(tables: Tables) -> DataFrame:
     """Per city: trips, mean fare, fare per km and share of all trips.
 
@@ -47,6 +48,7 @@ def city_fare_trip_summary(tables: Tables) -> DataFrame:
                     "percentage_contribution_to_total_trips"))
 
 
+@tables_job
 def fare_extreme_cities(tables: Tables) -> DataFrame:
     """Cities whose unrounded mean fare is the highest or the lowest, ties kept."""
     per_id = (tables.trips.groupBy("city_id")
@@ -77,6 +79,7 @@ def _top_revenue_months(revenue: DataFrame) -> DataFrame:
             .select("city_name", "highest_revenue_month", "revenue", "percentage_contribution"))
 
 
+@tables_job
 def highest_revenue_month(tables: Tables) -> DataFrame:
     """Each city's top revenue month when trips pair with summary months by city alone.
 
@@ -96,6 +99,7 @@ def highest_revenue_month(tables: Tables) -> DataFrame:
     return _top_revenue_months(revenue)
 
 
+@tables_job
 def highest_revenue_by_trip_month(tables: Tables) -> DataFrame:
     """Each city's highest-revenue calendar month from the trips' own dates, with its share."""
     month = month_start(parse_day("date"))
@@ -118,11 +122,13 @@ def _monthly_revenue(tables: Tables, month) -> DataFrame:
             .orderBy("city_name", "month"))
 
 
+@tables_job
 def monthly_revenue(tables: Tables) -> DataFrame:
     """Fare total per city and month number, years merged; unparseable dates form a NULL month."""
     return _monthly_revenue(tables, F.month(parse_day("date")))
 
 
+@tables_job
 def monthly_revenue_by_year(tables: Tables) -> DataFrame:
     """Fare total per city and calendar month, year kept."""
     return _monthly_revenue(tables, month_start(parse_day("date")))

@@ -14,15 +14,11 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.dates import MICROS_PER_HOUR, lag_micros, parse_day
 from ridelens.functions.keys import normalize_city_id
+from ridelens.functions.rules import CITY_ID_MAX_LENGTH, rating_out_of_range
 from ridelens.operators.reshape import unpivot_fixed
 from ridelens.plans.builders import build_passenger_summary
 from ridelens.plans.common import BUCKET_LABELS
-from ridelens.sources.tables import TRIP_COLUMNS, Tables, broadcast_if_bounded
-
-# Declared limits of the target tables: city ids of at most five characters,
-# and ratings that fit decimal(3,2), i.e. strictly between -10 and 10.
-CITY_ID_MAX_LENGTH = 5
-RATING_LIMIT = 10
+from ridelens.sources.tables import TRIP_COLUMNS, Tables, broadcast_if_bounded, tables_job
 
 
 def _rule_rows(counts: DataFrame, rules: Sequence[str], table_name: str | None = None) -> DataFrame:
@@ -60,11 +56,7 @@ def _target_rules(df: DataFrame, table_name: str) -> DataFrame:
                                "city_id_too_long"], table_name)
 
 
-def rating_out_of_range(rating: Column) -> Column:
-    """A non-null rating that does not fit decimal(3,2) once rounded to two places."""
-    return rating.isNotNull() & (F.abs(F.round(rating, 2)) >= RATING_LIMIT)
-
-
+@tables_job
 def constraint_violations(tables: Tables) -> DataFrame:
     """Rows breaking each declared key, not-null, length and precision rule.
 
@@ -95,11 +87,13 @@ def constraint_violations(tables: Tables) -> DataFrame:
             .unionByName(_rule_rows(trip_counts, ["key_repeated", "trip_id_null"], "fact_trips")))
 
 
+@tables_job
 def dedupe_trip_records(tables: Tables) -> DataFrame:
     """One row per distinct trip record, all ten columns compared, NULLs equal."""
     return tables.trips.distinct()
 
 
+@tables_job
 def trip_id_conflicts(tables: Tables) -> DataFrame:
     """Trip ids carried by records that differ: reused ids.
 
@@ -115,6 +109,7 @@ def trip_id_conflicts(tables: Tables) -> DataFrame:
             .orderBy("trip_id"))
 
 
+@tables_job
 def orphan_city_ids(tables: Tables) -> DataFrame:
     """City ids used by fact and target tables that match no city, with their row counts.
 
@@ -135,6 +130,7 @@ def orphan_city_ids(tables: Tables) -> DataFrame:
     return result.orderBy("table_name", "city_id")
 
 
+@tables_job
 def duplicate_city_names(tables: Tables) -> DataFrame:
     """City names shared by several ids, and the NULL name; ids listed in ascending order."""
     return (tables.city.groupBy("city_name")
@@ -152,6 +148,7 @@ TRIP_VALUE_RULES = ("trip_id_null", "date_unparseable", "date_outside_calendar",
 EXTREME_FARE = 99999.99
 
 
+@tables_job
 def trip_value_checks(tables: Tables) -> DataFrame:
     """Trip records breaking each value rule, every rule listed.
 
@@ -196,6 +193,7 @@ def trip_value_checks(tables: Tables) -> DataFrame:
 LATE_AFTER_HOURS = 48
 
 
+@tables_job
 def ingestion_lag_profile(tables: Tables) -> DataFrame:
     """Per trip day: records, late records (over 48 h), early records, and the largest lag."""
     day = parse_day("date")
@@ -209,6 +207,7 @@ def ingestion_lag_profile(tables: Tables) -> DataFrame:
             .orderBy("trip_date"))
 
 
+@tables_job
 def passenger_summary_reconciliation(tables: Tables) -> DataFrame:
     """City-months whose passenger totals or repeat buckets do not add up.
 
@@ -242,6 +241,7 @@ def passenger_summary_reconciliation(tables: Tables) -> DataFrame:
             .orderBy("month", "city_id"))
 
 
+@tables_job
 def summary_vs_trips_reconciliation(tables: Tables) -> DataFrame:
     """The shipped passenger summary against the one built from trips, per city-month."""
     built = build_passenger_summary(tables).select(

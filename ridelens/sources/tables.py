@@ -7,7 +7,7 @@ instead of silently changing a report.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,3 +131,20 @@ class Tables:
     def calendar_dim(self) -> DataFrame:
         """``dim_date``, broadcast-hinted once its size is proved."""
         return broadcast_if_bounded(self.calendar)
+
+
+def tables_job(fn):
+    """Let a report taking ``Tables`` also be called as ``fn(spark, folder, ...)``.
+
+    Reports are written against ``Tables``; scheduled jobs and the command line
+    start from a session and the folder holding the raw tables.
+    """
+
+    @wraps(fn)
+    def run(source, *args, **kwargs):
+        if isinstance(source, SparkSession):
+            folder, *rest = args
+            return fn(Tables(source, folder), *rest, **kwargs)
+        return fn(source, *args, **kwargs)
+
+    return run
