@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 # Accepted text forms: day-first with one- or two-digit day and month, and ISO.
 DAY_FIRST = "d-M-yyyy"
 ISO = "yyyy-MM-dd"
+# The exact text shapes of those forms; a date pattern alone would also take
+# padded or signed numbers.
+DAY_FIRST_SHAPE = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
+ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -21,7 +25,9 @@ def parse_day(text: Column | str) -> Column:
     instead of failing the job.
     """
     col = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.try_to_date(col, DAY_FIRST), F.try_to_date(col, ISO))
+    day_first = F.when(col.rlike(DAY_FIRST_SHAPE), F.try_to_date(col, DAY_FIRST))
+    iso = F.when(col.rlike(ISO_SHAPE), F.try_to_date(col, ISO))
+    return F.coalesce(day_first, iso)
 
 
 def month_start(day: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ridelens.functions.dates import is_weekday, is_weekend, month_start, parse_day
 from ridelens.functions.numeric import rounded_quotient, unrounded_quotient
 from ridelens.operators.ranking import label_at_extreme, top_and_bottom
-from ridelens.plans.common import MONEY, lookback_cutoff, with_city_name
+from ridelens.plans.common import MONEY, lookback_cutoff, sql_day, sql_ratio, with_city_name
 from ridelens.sources.tables import Tables, tables_job
 
 
@@ -259,3 +259,154 @@ def passenger_type_mix(tables: Tables) -> DataFrame:
             .orderBy("city_name", "month")
             .select("city_name", "month", "new_trips", "repeat_trips", "untagged_trips",
                     "repeat_share"))
+
+
+# SQL statements of the reports above, over the raw tables.
+
+_CITY_TRIPS = "fact_trips t JOIN dim_city c ON t.city_id = c.city_id"
+
+_DAY_TYPE_COUNTS = f"""
+SELECT c.city_name,
+       count(*) FILTER (WHERE isodow({sql_day('t.date')}) IN (6, 7)) AS weekend_trips,
+       count(*) FILTER (WHERE isodow({sql_day('t.date')}) BETWEEN 1 AND 5) AS weekday_trips
+FROM {_CITY_TRIPS} GROUP BY c.city_name
+"""
+
+WEEKEND_WEEKDAY_TRIPS_SQL = _DAY_TYPE_COUNTS
+
+CITY_TRAVEL_PROFILE_SQL = f"""
+SELECT *, CASE WHEN weekend_trips > weekday_trips THEN 'Tourism' ELSE 'Business' END
+            AS city_specific
+FROM ({_DAY_TYPE_COUNTS})
+"""
+
+_MONTH_EXTREMES = """
+SELECT city_name,
+       arg_max(month, n) FILTER (WHERE rank_high = 1) AS highest_trip_month,
+       arg_max(month, n) FILTER (WHERE rank_low = 1) AS lowest_trip_month
+FROM (SELECT *, row_number() OVER (PARTITION BY city_name ORDER BY n DESC, month) AS rank_high,
+                row_number() OVER (PARTITION BY city_name ORDER BY n, month) AS rank_low
+      FROM counts)
+GROUP BY city_name
+"""
+
+PEAK_AND_LOW_MONTH_SQL = f"""
+WITH counts AS (
+  SELECT c.city_name, d.month_name AS month, count(t.trip_id) AS n
+  FROM fact_trips t JOIN dim_date d ON t.date = d.date JOIN dim_city c ON t.city_id = c.city_id
+  GROUP BY 1, 2)
+{_MONTH_EXTREMES}
+"""
+
+PEAK_AND_LOW_MONTH_BY_YEAR_SQL = f"""
+WITH counts AS (
+  SELECT c.city_name, {sql_day('d.start_of_month')} AS month, count(t.trip_id) AS n
+  FROM fact_trips t JOIN dim_date d ON t.date = d.date JOIN dim_city c ON t.city_id = c.city_id
+  GROUP BY 1, 2)
+{_MONTH_EXTREMES}
+"""
+
+ACTUAL_TRIPS_BY_DAY_TYPE_SQL = """
+SELECT c.city_name, d.day_type, count(t.trip_id) AS trips,
+       CAST(sum(t.fare_amount) AS DECIMAL(38,2)) AS revenue
+FROM fact_trips t JOIN dim_date d ON t.date = d.date JOIN dim_city c ON t.city_id = c.city_id
+GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2
+"""
+
+TOP_BOTTOM_CITIES_BY_ACTUAL_TRIPS_SQL = """
+WITH per_id AS (SELECT city_id, count(trip_id) AS n FROM fact_trips GROUP BY city_id),
+totals AS (
+  SELECT c.city_name, coalesce(sum(p.n), 0) AS total_trips
+  FROM dim_city c LEFT JOIN per_id p ON c.city_id = p.city_id GROUP BY c.city_name),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY total_trips DESC, city_name NULLS FIRST) AS rank_high,
+            row_number() OVER (ORDER BY total_trips, city_name NULLS FIRST) AS rank_low
+  FROM totals)
+SELECT city_name, CAST(total_trips AS BIGINT) AS total_trips FROM ranked
+WHERE rank_high <= 3 OR rank_low <= 3 ORDER BY rank_high
+"""
+
+_MONTHLY_COUNTS = f"""
+counts AS (
+  SELECT c.city_name, date_trunc('month', {sql_day('t.date')})::DATE AS month,
+         count(t.trip_id) AS trips
+  FROM {_CITY_TRIPS} WHERE {sql_day('t.date')} IS NOT NULL GROUP BY 1, 2),
+spans AS (SELECT city_name, min(month) AS first, max(month) AS last FROM counts GROUP BY 1),
+grid AS (
+  SELECT city_name, first,
+         CAST(unnest(generate_series(first, last, INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM spans),
+series AS (
+  SELECT g.city_name, g.first, g.month, datediff('month', g.first, g.month) AS t,
+         coalesce(c.trips, 0) AS trips
+  FROM grid g LEFT JOIN counts c
+    ON g.city_name IS NOT DISTINCT FROM c.city_name AND g.month = c.month)
+"""
+
+SMOOTHED_MONTHLY_TRIPS_SQL = f"""
+WITH RECURSIVE {_MONTHLY_COUNTS},
+smooth AS (
+  SELECT city_name, month, t, trips, CAST(trips AS DOUBLE) AS level FROM series WHERE t = 0
+  UNION ALL
+  SELECT s.city_name, s.month, s.t, s.trips,
+         CAST(0.3 AS DOUBLE) * s.trips + CAST(0.7 AS DOUBLE) * p.level
+  FROM smooth p JOIN series s
+    ON s.city_name IS NOT DISTINCT FROM p.city_name AND s.t = p.t + 1)
+SELECT city_name, month, CAST(trips AS BIGINT) AS trips, level FROM smooth
+ORDER BY city_name, month
+"""
+
+MONTHLY_TRIP_TREND_FORECAST_SQL = f"""
+WITH {_MONTHLY_COUNTS},
+fit AS (
+  SELECT city_name, first, count(*) AS months,
+         coalesce(regr_slope(trips, t), 0) AS slope, avg(trips) AS mean_y, avg(t) AS mean_t
+  FROM series GROUP BY city_name, first)
+SELECT city_name, months, mean_y - slope * mean_t AS intercept, slope,
+       CAST(first + to_months(CAST(months AS INTEGER)) AS DATE) AS forecast_month,
+       mean_y - slope * mean_t + slope * months AS forecast
+FROM fit
+"""
+
+DRIVER_RATING_DISTRIBUTION_SQL = f"""
+WITH per AS (
+  SELECT c.city_name, t.driver_rating, count(*) AS trips FROM {_CITY_TRIPS} GROUP BY 1, 2)
+SELECT city_name, driver_rating, trips,
+       CASE WHEN driver_rating IS NOT NULL THEN {sql_ratio(
+           'trips', 'sum(CASE WHEN driver_rating IS NOT NULL THEN trips END) '
+                    'OVER (PARTITION BY city_name)', 100)} END AS share
+FROM per ORDER BY city_name NULLS FIRST, driver_rating NULLS FIRST
+"""
+
+RATINGS_BY_CITY_MONTH_SQL = f"""
+SELECT c.city_name, date_trunc('month', {sql_day('t.date')})::DATE AS month,
+       CAST(sum(t.passenger_rating) AS DOUBLE) / count(t.passenger_rating) AS avg_passenger_rating,
+       CAST(sum(t.driver_rating) AS DOUBLE) / count(t.driver_rating) AS avg_driver_rating,
+       count(t.passenger_rating) AS rated_trips
+FROM {_CITY_TRIPS} WHERE {sql_day('t.date')} IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2
+"""
+
+PASSENGER_TYPE_MIX_SQL = f"""
+WITH mix AS (
+  SELECT c.city_name, date_trunc('month', {sql_day('t.date')})::DATE AS month,
+         count(*) FILTER (WHERE t.passenger_type = 'new') AS new_trips,
+         count(*) FILTER (WHERE t.passenger_type = 'repeat') AS repeat_trips,
+         count(*) FILTER (WHERE t.passenger_type IS NULL
+                          OR t.passenger_type NOT IN ('new', 'repeat')) AS untagged_trips
+  FROM {_CITY_TRIPS} WHERE {sql_day('t.date')} IS NOT NULL GROUP BY 1, 2)
+SELECT *, {sql_ratio('repeat_trips', 'new_trips + repeat_trips', 100)} AS repeat_share
+FROM mix ORDER BY 1 NULLS FIRST, 2
+"""
+
+TRIP_GROWTH_MONTH_OVER_MONTH_SQL = f"""
+WITH counts AS (
+  SELECT c.city_name, date_trunc('month', {sql_day('t.date')})::DATE AS month,
+         count(t.trip_id) AS trips
+  FROM {_CITY_TRIPS} WHERE {sql_day('t.date')} IS NOT NULL GROUP BY 1, 2)
+SELECT a.city_name, a.month, a.trips, b.trips AS previous_trips,
+       {sql_ratio('a.trips - b.trips', 'b.trips', 100)} AS growth
+FROM counts a LEFT JOIN counts b
+  ON a.city_name IS NOT DISTINCT FROM b.city_name AND b.month = a.month - INTERVAL 1 MONTH
+ORDER BY 1 NULLS FIRST, 2
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ridelens.functions.dates import month_start, parse_day
 from ridelens.functions.numeric import cents, rounded_quotient, unrounded_quotient
 from ridelens.operators.ranking import extreme_rows
-from ridelens.plans.common import MONEY, with_city_name
+from ridelens.plans.common import MONEY, sql_cents, sql_day, sql_ratio, with_city_name
 from ridelens.sources.tables import Tables, tables_job
 
 
@@ -132,3 +132,74 @@ def monthly_revenue(tables: Tables) -> DataFrame:
 def monthly_revenue_by_year(tables: Tables) -> DataFrame:
     """Fare total per city and calendar month, year kept."""
     return _monthly_revenue(tables, month_start(parse_day("date")))
+
+
+# SQL statements of the reports above, over the raw tables.
+
+_CITY_TRIPS = "fact_trips t JOIN dim_city c ON t.city_id = c.city_id"
+
+CITY_FARE_TRIP_SUMMARY_SQL = f"""
+WITH per_name AS (
+  SELECT c.city_name, count(t.trip_id) AS total_trips, sum(t.fare_amount) AS fare,
+         count(t.fare_amount) AS fares, sum(t.distance_travelled_km) AS km
+  FROM {_CITY_TRIPS} GROUP BY c.city_name)
+SELECT city_name, total_trips,
+       {sql_ratio(sql_cents('fare'), 'fares * 100')} AS avg_fare_per_trip,
+       {sql_ratio(sql_cents('fare'), 'km * 100')} AS avg_fare_per_km,
+       {sql_ratio('total_trips', 'sum(total_trips) OVER ()', 100)}
+         AS percentage_contribution_to_total_trips
+FROM per_name
+ORDER BY percentage_contribution_to_total_trips DESC, city_name
+"""
+
+FARE_EXTREME_CITIES_SQL = f"""
+WITH means AS (
+  SELECT c.city_name,
+         CAST({sql_cents('sum(t.fare_amount)')} AS DOUBLE) / (count(t.fare_amount) * 100) AS avg_amt,
+         CAST(sum(t.distance_travelled_km) AS DOUBLE) / count(t.distance_travelled_km) AS avg_dist
+  FROM {_CITY_TRIPS} GROUP BY c.city_name)
+SELECT city_name, avg_amt, avg_dist,
+       CASE WHEN avg_amt = (SELECT max(avg_amt) FROM means) THEN 'Highest Average Fare'
+            ELSE 'Lowest Average Fare' END AS fare_category
+FROM means
+WHERE avg_amt = (SELECT max(avg_amt) FROM means) OR avg_amt = (SELECT min(avg_amt) FROM means)
+"""
+
+_TOP_MONTHS = f"""
+SELECT city_name, highest_revenue_month, CAST(revenue AS DECIMAL(38,2)) AS revenue,
+       {sql_ratio(sql_cents('revenue'), sql_cents('sum(revenue) OVER (PARTITION BY city_name)'), 100)}
+         AS percentage_contribution
+FROM revenue
+QUALIFY revenue = max(revenue) OVER (PARTITION BY city_name)
+ORDER BY city_name, highest_revenue_month
+"""
+
+HIGHEST_REVENUE_MONTH_SQL = f"""
+WITH revenue AS (
+  SELECT c.city_name, {sql_day('s.month')} AS highest_revenue_month, sum(t.fare_amount) AS revenue
+  FROM fact_trips t JOIN fact_passenger_summary s ON t.city_id = s.city_id
+  JOIN dim_city c ON t.city_id = c.city_id
+  WHERE c.city_name IS NOT NULL GROUP BY 1, 2)
+{_TOP_MONTHS}
+"""
+
+HIGHEST_REVENUE_BY_TRIP_MONTH_SQL = f"""
+WITH revenue AS (
+  SELECT c.city_name, date_trunc('month', {sql_day('t.date')})::DATE AS highest_revenue_month,
+         sum(t.fare_amount) AS revenue
+  FROM {_CITY_TRIPS}
+  WHERE c.city_name IS NOT NULL AND {sql_day('t.date')} IS NOT NULL GROUP BY 1, 2)
+{_TOP_MONTHS}
+"""
+
+MONTHLY_REVENUE_SQL = f"""
+SELECT c.city_name, CAST(month({sql_day('t.date')}) AS INTEGER) AS month,
+       CAST(sum(t.fare_amount) AS DECIMAL(38,2)) AS monthly_revenue
+FROM {_CITY_TRIPS} GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
+"""
+
+MONTHLY_REVENUE_BY_YEAR_SQL = f"""
+SELECT c.city_name, date_trunc('month', {sql_day('t.date')})::DATE AS month,
+       CAST(sum(t.fare_amount) AS DECIMAL(38,2)) AS monthly_revenue
+FROM {_CITY_TRIPS} GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
+"""

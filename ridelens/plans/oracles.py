@@ -1,0 +1,28 @@
+"""Collect the SQL statement of every report that has one.
+
+A report ``name`` in a plans module may carry a module constant
+``NAME_SQL``: a DuckDB statement over the raw tables, registered as views
+under their own names, that states what the report returns. Tests run both
+and compare the rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from ridelens.plans import approx, builders, demand, fares, models, passengers, quality, targets
+
+MODULES = (approx, builders, demand, fares, models, passengers, quality, targets)
+
+
+def oracle_statements() -> dict[str, tuple[Callable, str]]:
+    """Report name -> (report function, SQL statement)."""
+    found = {}
+    for module in MODULES:
+        for attr, value in vars(module).items():
+            if attr.endswith("_SQL") and isinstance(value, str):
+                name = attr[:-len("_SQL")].lower()
+                report = getattr(module, name, None)
+                if callable(report):
+                    found[name] = (report, value)
+    return found
