@@ -1,6 +1,6 @@
 """Collect the SQL statement of every report that has one.
 
-A report ``name`` in a plans module may carry a module constant
+A query ``name`` in a library module may carry a module constant
 ``NAME_SQL``: a DuckDB statement over the raw tables, registered as views
 under their own names, that states what the report returns. Tests run both
 and compare the rows.
@@ -11,12 +11,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from ridelens.plans import approx, builders, demand, fares, models, passengers, quality, targets
+from ridelens.sources import catalog, increments, loaders
+from ridelens.streaming import trips
 
-MODULES = (approx, builders, demand, fares, models, passengers, quality, targets)
+MODULES = (approx, builders, demand, fares, models, passengers, quality, targets,
+           catalog, increments, loaders, trips)
 
 
 def oracle_statements() -> dict[str, tuple[Callable, str]]:
-    """Report name -> (report function, SQL statement)."""
+    """Query name -> (query function, SQL statement)."""
     found = {}
     for module in MODULES:
         for attr, value in vars(module).items():

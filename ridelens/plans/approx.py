@@ -86,3 +86,26 @@ def top_passengers_per_city(tables: Tables, n: int = 5) -> DataFrame:
             .filter(F.col("rank") <= n)
             .select("city_id", "rank", "passenger_id", "trips", F.col("fare").cast(MONEY).alias("fare"))
             .orderBy("city_id", "rank"))
+
+
+# SQL statements of the exact reports above, over the raw trips.
+
+_SQL_PASSENGER_TRIPS = """
+  SELECT upper(regexp_replace(city_id, '^\\s+|\\s+$', '', 'g')) AS city_id, passenger_id,
+         count(*) AS trips, sum(fare_amount) AS fare
+  FROM {source} WHERE passenger_id IS NOT NULL GROUP BY 1, 2"""
+
+APPROX_FREQUENT_PASSENGERS_SQL = f"""
+WITH counts AS ({_SQL_PASSENGER_TRIPS.format(source='fact_trips')})
+SELECT city_id, passenger_id, trips FROM counts
+QUALIFY trips >= 0.001 * sum(trips) OVER (PARTITION BY city_id)
+ORDER BY city_id, trips DESC, passenger_id
+"""
+
+TOP_PASSENGERS_PER_CITY_SQL = f"""
+WITH counts AS ({_SQL_PASSENGER_TRIPS.format(source='(SELECT DISTINCT * FROM fact_trips)')})
+SELECT city_id, CAST(row_number() OVER (PARTITION BY city_id ORDER BY trips DESC, passenger_id)
+                     AS INTEGER) AS rank,
+       passenger_id, trips, CAST(fare AS DECIMAL(38,2)) AS fare
+FROM counts QUALIFY rank <= 5 ORDER BY city_id, rank
+"""

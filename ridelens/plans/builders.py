@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ridelens.functions.dates import month_start, parse_day
 from ridelens.functions.keys import normalize_city_id
 from ridelens.operators.reshape import unpivot_fixed
+from ridelens.functions.sql import sql_day
 from ridelens.plans.common import BUCKET_LABELS
 from ridelens.sources.tables import Tables, tables_job
 
@@ -60,3 +61,33 @@ def build_repeat_distribution(tables: Tables) -> DataFrame:
     return (unpivot_fixed(wide, ["month", "city_id"], [f"b{k}" for k in range(2, 11)],
                           "trip_count", "repeat_passenger_count", BUCKET_LABELS)
             .orderBy("month", "city_id", F.length("trip_count"), "trip_count"))
+
+
+# SQL statements of the builders above, over the raw trips.
+
+_SQL_PASSENGER_COUNTS = f"""
+counts AS (
+  SELECT date_trunc('month', {sql_day('date')})::DATE AS month,
+         upper(regexp_replace(city_id, '^\\s+|\\s+$', '', 'g')) AS city_id,
+         passenger_id, count(*) AS trips
+  FROM (SELECT DISTINCT * FROM fact_trips)
+  WHERE passenger_id IS NOT NULL AND {sql_day('date')} IS NOT NULL GROUP BY 1, 2, 3)
+"""
+
+BUILD_PASSENGER_SUMMARY_SQL = f"""
+WITH {_SQL_PASSENGER_COUNTS}
+SELECT month, city_id, count(*) FILTER (WHERE trips = 1) AS new_passengers,
+       count(*) FILTER (WHERE trips >= 2) AS repeat_passengers, count(*) AS total_passengers
+FROM counts GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+BUILD_REPEAT_DISTRIBUTION_SQL = f"""
+WITH {_SQL_PASSENGER_COUNTS},
+keys AS (SELECT DISTINCT month, city_id FROM counts),
+buckets AS (SELECT k.month, k.city_id, b.n FROM keys k CROSS JOIN range(2, 11) b(n))
+SELECT b.month, b.city_id, b.n || '-Trips' AS trip_count,
+       count(c.passenger_id) AS repeat_passenger_count
+FROM buckets b LEFT JOIN counts c
+  ON b.month = c.month AND b.city_id = c.city_id AND least(c.trips, 10) = b.n
+GROUP BY b.month, b.city_id, b.n ORDER BY 1, 2, b.n
+"""

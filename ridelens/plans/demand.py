@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ridelens.functions.dates import is_weekday, is_weekend, month_start, parse_day
 from ridelens.functions.numeric import rounded_quotient, unrounded_quotient
 from ridelens.operators.ranking import label_at_extreme, top_and_bottom
-from ridelens.plans.common import MONEY, lookback_cutoff, sql_day, sql_ratio, with_city_name
+from ridelens.functions.sql import sql_day, sql_ratio
+from ridelens.plans.common import MONEY, lookback_cutoff, with_city_name
 from ridelens.sources.tables import Tables, tables_job
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ridelens.functions.dates import month_start, parse_day
 from ridelens.functions.numeric import cents, rounded_quotient, unrounded_quotient
 from ridelens.operators.ranking import extreme_rows
-from ridelens.plans.common import MONEY, sql_cents, sql_day, sql_ratio, with_city_name
+from ridelens.functions.sql import sql_cents, sql_day, sql_ratio
+from ridelens.plans.common import MONEY, with_city_name
 from ridelens.sources.tables import Tables, tables_job
 
 

@@ -17,7 +17,9 @@ from ridelens.functions.keys import normalize_city_id
 from ridelens.functions.rules import CITY_ID_MAX_LENGTH, rating_out_of_range
 from ridelens.operators.reshape import unpivot_fixed
 from ridelens.plans.builders import build_passenger_summary
+from ridelens.functions.sql import sql_day
 from ridelens.plans.common import BUCKET_LABELS
+from ridelens.sources.loaders import default_target
 from ridelens.sources.tables import TRIP_COLUMNS, Tables, broadcast_if_bounded, tables_job
 
 
@@ -88,9 +90,17 @@ def constraint_violations(tables: Tables) -> DataFrame:
 
 
 @tables_job
-def dedupe_trip_records(tables: Tables) -> DataFrame:
-    """One row per distinct trip record, all ten columns compared, NULLs equal."""
-    return tables.trips.distinct()
+def dedupe_trip_records(tables: Tables, target_dir: str | None = None) -> DataFrame:
+    """Write one row per distinct trip record, all ten columns compared, NULLs equal.
+
+    The de-duplication shuffles on a hash of every column, so rows spread
+    evenly even when one city or passenger dominates. The table is
+    overwritten at ``target_dir/fact_trips_unique`` and read back.
+    """
+    target = target_dir or default_target(tables.spark, tables.folder)
+    path = f"{target}/fact_trips_unique"
+    tables.trips.distinct().write.mode("overwrite").parquet(path)
+    return tables.spark.read.schema(tables.trips.schema).parquet(path)
 
 
 @tables_job
@@ -258,3 +268,148 @@ def summary_vs_trips_reconciliation(tables: Tables) -> DataFrame:
             .select("month", "city_id", "built_total", "shipped_total", "total_diff",
                     "built_repeat", "shipped_repeat", "repeat_diff")
             .orderBy("month", "city_id"))
+
+
+# SQL statements of the checks above, over the raw tables.
+
+def _sql_rule_rows(table: str, source: str, rules: dict[str, str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS table_name, '{rule}' AS rule, count(*) FILTER (WHERE {cond}) AS violations "
+        f"FROM {source}" for rule, cond in rules.items())
+
+
+def _sql_target_rules(table: str) -> str:
+    keyed = f"(SELECT *, count(*) OVER (PARTITION BY month, city_id) AS _n FROM {table})"
+    return _sql_rule_rows(table, keyed, {
+        "key_repeated": "_n > 1",
+        "month_unparseable": f"{sql_day('month')} IS NULL",
+        "city_id_null": "city_id IS NULL",
+        "city_id_too_long": f"length(city_id) > {CITY_ID_MAX_LENGTH}"})
+
+
+CONSTRAINT_VIOLATIONS_SQL = "\nUNION ALL\n".join([
+    _sql_target_rules("monthly_target_trips"),
+    _sql_target_rules("monthly_target_new_passengers"),
+    _sql_rule_rows(
+        "city_target_passenger_rating",
+        "(SELECT *, count(*) OVER (PARTITION BY city_id) AS _n FROM city_target_passenger_rating)",
+        {"key_repeated": "_n > 1", "city_id_null": "city_id IS NULL",
+         "city_id_too_long": f"length(city_id) > {CITY_ID_MAX_LENGTH}",
+         "target_out_of_range": "target_avg_passenger_rating IS NOT NULL "
+                                "AND abs(round(target_avg_passenger_rating, 2)) >= 10"}),
+    _sql_rule_rows(
+        "fact_trips", "(SELECT *, count(*) OVER (PARTITION BY trip_id) AS _n FROM fact_trips)",
+        {"key_repeated": "trip_id IS NOT NULL AND _n > 1", "trip_id_null": "trip_id IS NULL"}),
+])
+
+DEDUPE_TRIP_RECORDS_SQL = "SELECT DISTINCT * FROM fact_trips"
+
+_ALL_TRIP_COLUMNS = ", ".join(TRIP_COLUMNS)
+
+TRIP_ID_CONFLICTS_SQL = f"""
+WITH versions AS (
+  SELECT trip_id, count(*) AS copies FROM fact_trips WHERE trip_id IS NOT NULL
+  GROUP BY {_ALL_TRIP_COLUMNS})
+SELECT trip_id, CAST(sum(copies) AS BIGINT) AS records, count(*) AS versions
+FROM versions GROUP BY trip_id HAVING count(*) >= 2 ORDER BY trip_id
+"""
+
+_SQL_LABELS = ", ".join(f"'{b}'" for b in BUCKET_LABELS)
+
+PASSENGER_SUMMARY_RECONCILIATION_SQL = f"""
+WITH summary AS (
+  SELECT month, city_id, sum(new_passengers) AS new_passengers,
+         sum(repeat_passengers) AS repeat_passengers, sum(total_passengers) AS total_passengers
+  FROM fact_passenger_summary GROUP BY 1, 2),
+buckets AS (
+  SELECT month, city_id,
+         sum(repeat_passenger_count) FILTER (WHERE trip_count IN ({_SQL_LABELS})) AS bucket_sum,
+         count(DISTINCT trip_count) FILTER (WHERE trip_count IN ({_SQL_LABELS})) AS bucket_labels,
+         count(*) FILTER (WHERE trip_count IS NULL OR trip_count NOT IN ({_SQL_LABELS})) AS stray
+  FROM dim_repeat_trip_distribution GROUP BY 1, 2),
+flagged AS (
+  SELECT month, city_id, CAST(new_passengers AS BIGINT) AS new_passengers,
+         CAST(repeat_passengers AS BIGINT) AS repeat_passengers,
+         CAST(total_passengers AS BIGINT) AS total_passengers,
+         CAST(bucket_sum AS BIGINT) AS bucket_sum, coalesce(bucket_labels, 0) AS bucket_labels,
+         coalesce(total_passengers <> new_passengers + repeat_passengers, TRUE) AS total_mismatch,
+         coalesce(bucket_sum <> repeat_passengers, TRUE) AS bucket_mismatch,
+         coalesce(bucket_labels, 0) < 9 OR coalesce(stray, 0) > 0 AS incomplete
+  FROM summary FULL JOIN buckets USING (month, city_id))
+SELECT * FROM flagged WHERE total_mismatch OR bucket_mismatch OR incomplete
+ORDER BY month, city_id
+"""
+
+_SQL_CANONICAL = r"upper(regexp_replace(city_id, '^\s+|\s+$', '', 'g'))"
+
+SUMMARY_VS_TRIPS_RECONCILIATION_SQL = f"""
+WITH counts AS (
+  SELECT date_trunc('month', {sql_day('date')})::DATE AS month, {_SQL_CANONICAL} AS city_id,
+         passenger_id, count(*) AS trips
+  FROM (SELECT DISTINCT * FROM fact_trips)
+  WHERE passenger_id IS NOT NULL AND {sql_day('date')} IS NOT NULL GROUP BY 1, 2, 3),
+built AS (
+  SELECT month, city_id, count(*) AS built_total,
+         count(*) FILTER (WHERE trips >= 2) AS built_repeat
+  FROM counts GROUP BY 1, 2),
+shipped AS (
+  SELECT {sql_day('month')} AS month, city_id,
+         CAST(sum(total_passengers) AS BIGINT) AS shipped_total,
+         CAST(sum(repeat_passengers) AS BIGINT) AS shipped_repeat
+  FROM fact_passenger_summary WHERE {sql_day('month')} IS NOT NULL GROUP BY 1, 2)
+SELECT month, city_id, built_total, shipped_total, built_total - shipped_total AS total_diff,
+       built_repeat, shipped_repeat, built_repeat - shipped_repeat AS repeat_diff
+FROM built FULL JOIN shipped USING (month, city_id)
+ORDER BY month, city_id
+"""
+
+ORPHAN_CITY_IDS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, city_id, count(*) AS rows FROM {name} "
+    f"WHERE city_id IS NULL OR city_id NOT IN (SELECT city_id FROM dim_city) GROUP BY city_id"
+    for name in ("fact_trips", "fact_passenger_summary", "dim_repeat_trip_distribution",
+                 "monthly_target_trips", "monthly_target_new_passengers",
+                 "city_target_passenger_rating"))
+
+DUPLICATE_CITY_NAMES_SQL = """
+SELECT city_name, count(DISTINCT city_id) AS id_count,
+       list_sort(list(DISTINCT city_id)) AS city_ids
+FROM dim_city GROUP BY city_name
+HAVING count(DISTINCT city_id) >= 2 OR (city_name IS NULL AND count(DISTINCT city_id) >= 1)
+ORDER BY city_name
+"""
+
+_RATING_OFF = "({c} IS NOT NULL AND {c} NOT BETWEEN 1 AND 10)"
+
+TRIP_VALUE_CHECKS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{rule}' AS rule, count(*) FILTER (WHERE {cond}) AS violations FROM checked"
+    for rule, cond in {
+        "trip_id_null": "trip_id IS NULL",
+        "date_unparseable": "_day IS NULL",
+        "date_outside_calendar":
+            f"_day IS NOT NULL AND _day NOT IN (SELECT {sql_day('date')} FROM dim_date "
+            f"WHERE {sql_day('date')} IS NOT NULL)",
+        "city_unknown": "_canonical NOT IN (SELECT city_id FROM dim_city)",
+        "city_not_canonical": "city_id <> _canonical",
+        "passenger_null": "passenger_id IS NULL",
+        "fare_null": "fare_amount IS NULL",
+        "fare_negative": "fare_amount < 0",
+        "fare_extreme": f"fare_amount >= {EXTREME_FARE}",
+        "distance_null": "distance_travelled_km IS NULL",
+        "distance_zero": "distance_travelled_km = 0",
+        "rating_out_of_range": _RATING_OFF.format(c="passenger_rating") + " OR "
+                               + _RATING_OFF.format(c="driver_rating"),
+    }.items()).replace(
+    "FROM checked",
+    f"FROM (SELECT *, {sql_day('date')} AS _day, {_SQL_CANONICAL} AS _canonical FROM fact_trips) checked")
+
+INGESTION_LAG_PROFILE_SQL = f"""
+WITH lags AS (
+  SELECT {sql_day('date')} AS trip_date,
+         date_diff('microsecond', CAST({sql_day('date')} AS TIMESTAMP), ingested_at) AS lag
+  FROM fact_trips WHERE {sql_day('date')} IS NOT NULL)
+SELECT trip_date, count(*) AS records,
+       count(*) FILTER (WHERE lag > {LATE_AFTER_HOURS} * {MICROS_PER_HOUR}) AS late_records,
+       count(*) FILTER (WHERE lag < 0) AS early_records,
+       max(lag) / {float(MICROS_PER_HOUR)} AS max_lag_hours
+FROM lags GROUP BY trip_date ORDER BY trip_date
+"""

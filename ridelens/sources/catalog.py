@@ -39,3 +39,7 @@ def register_tables(spark: SparkSession, source_dir: str, database: str = "rides
               .select(F.lit(name).alias("table_name"), "row_count")
               for name in TABLE_NAMES]
     return reduce(DataFrame.unionByName, counts)
+
+
+REGISTER_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in TABLE_NAMES)

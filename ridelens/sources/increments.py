@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from ridelens.sources.loaders import (
     ACCEPTED,
+    LOAD_TRIPS_SQL,
     TYPED_TRIP_COLUMNS,
     annotate_trips,
     default_target,
@@ -150,3 +151,7 @@ def _window_ends(spark: SparkSession, source_dir: str, start: dt.datetime | None
         ends.append(end)
         end += step
     return [*ends, until]
+
+
+# Loading every window up to the latest arrival gives exactly the batch load.
+APPEND_NEW_TRIPS_SQL = LOAD_TRIPS_SQL

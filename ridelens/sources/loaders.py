@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from ridelens.functions.dates import parse_day
 from ridelens.functions.keys import normalize_city_id
 from ridelens.functions.rules import CITY_ID_MAX_LENGTH, CITY_ID_PATTERN, rating_out_of_range
+from ridelens.functions.sql import sql_canonical_city, sql_day
 from ridelens.session import work_dir
 from ridelens.sources.tables import broadcast_if_bounded, read_raw
 
@@ -230,3 +231,59 @@ def quarantine(spark: SparkSession, target_dir: str, table: str) -> DataFrame:
     """The rejected rows of a loaded table, each with its ``reject_reason``."""
     path = f"{target_dir}/{table}"
     return spark.read.parquet(path).filter(F.col("outcome") == REJECTED).drop("outcome")
+
+
+# SQL statements of the loads above: the rows each typed table receives.
+
+LOAD_TRIPS_SQL = f"""
+SELECT trip_id, {sql_day('date')} AS date, {sql_canonical_city()} AS city_id, passenger_id,
+       passenger_type, CAST(distance_travelled_km AS DECIMAL(12,2)) AS distance_km, fare_amount,
+       passenger_rating, driver_rating, ingested_at
+FROM fact_trips
+WHERE {sql_day('date')} IS NOT NULL AND {sql_canonical_city()} IN (SELECT city_id FROM dim_city)
+"""
+
+LOAD_CITY_SQL = """
+SELECT city_id, city_name FROM dim_city WHERE regexp_full_match(city_id, '[A-Z]{2}[0-9]{2}')
+"""
+
+LOAD_CALENDAR_SQL = f"""
+SELECT {sql_day('date')} AS date, {sql_day('start_of_month')} AS start_of_month, month_name,
+       day_type
+FROM dim_date WHERE {sql_day('date')} IS NOT NULL
+"""
+
+LOAD_PASSENGER_SUMMARY_SQL = f"""
+SELECT {sql_day('month')} AS month, city_id, new_passengers, repeat_passengers, total_passengers
+FROM fact_passenger_summary WHERE {sql_day('month')} IS NOT NULL
+"""
+
+LOAD_REPEAT_DISTRIBUTION_SQL = f"""
+SELECT {sql_day('month')} AS month, city_id, trip_count, repeat_passenger_count
+FROM dim_repeat_trip_distribution WHERE {sql_day('month')} IS NOT NULL
+"""
+
+
+def _sql_monthly_target(table: str, value: str) -> str:
+    return f"""
+SELECT month, city_id, {value}
+FROM (SELECT {sql_day('month')} AS month, city_id, {value},
+             count(*) OVER (PARTITION BY {sql_day('month')}, city_id) AS n
+      FROM {table})
+WHERE month IS NOT NULL AND city_id IS NOT NULL AND length(city_id) <= {CITY_ID_MAX_LENGTH}
+  AND n = 1
+"""
+
+
+LOAD_TRIP_TARGETS_SQL = _sql_monthly_target("monthly_target_trips", "total_target_trips")
+
+LOAD_NEW_PASSENGER_TARGETS_SQL = _sql_monthly_target("monthly_target_new_passengers",
+                                                     "target_new_passengers")
+
+LOAD_RATING_TARGETS_SQL = f"""
+SELECT city_id, CAST(round(target_avg_passenger_rating, 2) AS DECIMAL(3,2))
+         AS target_avg_passenger_rating
+FROM (SELECT *, count(*) OVER (PARTITION BY city_id) AS n FROM city_target_passenger_rating)
+WHERE city_id IS NOT NULL AND length(city_id) <= {CITY_ID_MAX_LENGTH} AND n = 1
+  AND (target_avg_passenger_rating IS NULL OR abs(round(target_avg_passenger_rating, 2)) < 10)
+"""

@@ -1,4 +1,4 @@
-"""Every report that has a SQL statement returns exactly the statement's rows.
+"""Every query that has a SQL statement returns exactly the statement's rows.
 
 The statements run on DuckDB over the same raw files, once on a generated
 scale and once on the small copy with nulls, repeated rows and repeated keys.
@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck
-from ridelens.plans.oracles import oracle_statements
+from ridelens.oracles import oracle_statements
 
 CASES = oracle_statements()
 
