@@ -41,15 +41,18 @@ def top_and_bottom(df: DataFrame, measure: str, n: int, ties: Sequence[str],
 def extreme_rows(df: DataFrame, measure: str, label: str, highest: str, lowest: str) -> DataFrame:
     """Every row whose ``measure`` equals the overall maximum or minimum, labelled.
 
-    The maximum and minimum come from one scalar subquery over ``df``; the
-    ``highest`` label wins when both hold. Rows with a NULL measure never match.
+    The maximum and minimum come from a window over all rows of ``df``, which
+    must be aggregated rows: the window gathers them in one task, so the input
+    that produced them is computed once. The ``highest`` label wins when both
+    hold. Rows with a NULL measure never match.
     """
-    bounds = df.agg(F.max(measure).alias("hi"), F.min(measure).alias("lo"))
-    hi = bounds.select("hi").scalar()
-    lo = bounds.select("lo").scalar()
+    whole = Window.partitionBy()
     m = F.col(measure)
-    return (df.filter((m == hi) | (m == lo))
-              .withColumn(label, F.when(m == hi, F.lit(highest)).otherwise(F.lit(lowest))))
+    return (df.withColumn("_hi", F.max(m).over(whole))
+              .withColumn("_lo", F.min(m).over(whole))
+              .filter((m == F.col("_hi")) | (m == F.col("_lo")))
+              .withColumn(label, F.when(m == F.col("_hi"), F.lit(highest)).otherwise(F.lit(lowest)))
+              .drop("_hi", "_lo"))
 
 
 def label_at_extreme(value: str, measure: str, tie: str, highest: bool) -> Column:
