@@ -50,14 +50,25 @@ TRIP_COLUMNS = tuple(RAW_SCHEMAS["fact_trips"].fieldNames())
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def table_path(folder: str, name: str) -> str:
-    """Location of raw table ``name`` under ``folder``."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
+    """Location of raw table ``name`` under ``folder``: ``<name>.parquet`` or ``<name>.csv``."""
+    return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
-def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``folder`` with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(folder, name))
+def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read raw table ``name`` from ``folder`` with its declared schema.
+
+    ``fmt='csv'`` reads headed, comma-separated files, the form in which the
+    tables are exported from the operational database; an empty field reads
+    as NULL and a malformed value as NULL in its column, so one bad line
+    never fails the load.
+    """
+    reader = spark.read.schema(RAW_SCHEMAS[name])
+    if fmt == "csv":
+        return (reader.option("header", True).option("mode", "PERMISSIVE")
+                .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+                .csv(table_path(folder, name, fmt)))
+    return reader.format(fmt).load(table_path(folder, name, fmt))
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -79,16 +90,17 @@ class Tables:
     ``city_dim`` and ``calendar_dim`` once their size is proved.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
         self.spark = spark
         self.folder = folder
+        self.fmt = fmt
 
     @classmethod
-    def of(cls, spark: SparkSession, folder: str) -> "Tables":
-        return cls(spark, folder)
+    def of(cls, spark: SparkSession, folder: str, fmt: str = "parquet") -> "Tables":
+        return cls(spark, folder, fmt)
 
     def raw(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.folder, name)
+        return read_raw(self.spark, self.folder, name, self.fmt)
 
     @property
     def trips(self) -> DataFrame:
