@@ -2,6 +2,10 @@
 
     python -m ridelens.jobs SOURCE_DIR OUTPUT_DIR [--as-of YYYY-MM-DD]
 
+Trips are scanned once: the trip-day rollup (sums and counts per city, day,
+driver rating and app tag) is written to the shared work folder first, and
+every trip report aggregates that small table instead of the raw trips.
+
 Reports whose figures look back from a reference day (the six-month cutoff)
 receive ``as_of``; without it they use the calendar's last day, so a rerun
 gives the same output. Each report overwrites its folder, so a rerun after a
@@ -18,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ridelens.plans import demand, fares, passengers, targets
 from ridelens.session import build_session, work_dir
+from ridelens.sources.loaders import default_target
 from ridelens.sources.tables import Tables
 
 # Reports of the operational dashboard, by output folder name.
@@ -71,7 +76,8 @@ def run_all_reports(spark: SparkSession, source_dir: str, output_dir: str | None
     row counts are read back from the written folders.
     """
     out = (output_dir or f"{work_dir(spark)}/reports").rstrip("/")
-    tables = Tables(spark, source_dir)
+    tables = Tables(spark, source_dir).with_trip_days(
+        f"{default_target(spark, source_dir)}/trip_days")
     runs = [(name, report(tables)) for name, report in REPORTS.items()]
     runs += [(name, report(tables, as_of=as_of)) for name, report in DATED_REPORTS.items()]
     for name, df in runs:

@@ -15,6 +15,11 @@ BUCKET_LABELS = ("2-Trips", "3-Trips", "4-Trips", "5-Trips", "6-Trips",
 MONEY = "decimal(38,2)"
 
 
+def rows_where(condition: Column) -> Column:
+    """Aggregate over the trip-day rollup: trip rows on which ``condition`` holds, 0 if none."""
+    return F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0).cast("long"))
+
+
 def with_city_name(df: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
     """Attach ``city_name`` by exact ``city_id``; ``how='left'`` keeps unknown ids."""
     return df.join(tables.city_dim, "city_id", how)

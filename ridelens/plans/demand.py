@@ -1,7 +1,9 @@
 """Demand reports: when and how much people ride.
 
-Trips are reduced by ``city_id`` plus a day or month key with partial
-aggregation before any dimension is attached; windows run only over those
+Trips are read through the trip-day rollup (``Tables.trip_days``): row
+counts and sums per city id, day, driver rating and app tag, built from
+trips with partial aggregation. Reports re-aggregate it by city plus a day
+or month key before any dimension is attached; windows run only over those
 aggregated rows, never over raw trips.
 """
 
@@ -14,15 +16,15 @@ from ridelens.functions.dates import is_weekday, is_weekend, month_start, parse_
 from ridelens.functions.numeric import rounded_quotient, unrounded_quotient
 from ridelens.operators.ranking import label_at_extreme, top_and_bottom
 from ridelens.functions.sql import sql_day, sql_ratio
-from ridelens.plans.common import MONEY, lookback_cutoff, with_city_name
+from ridelens.plans.common import MONEY, lookback_cutoff, rows_where, with_city_name
 from ridelens.sources.tables import Tables, tables_job
 
 
 def _day_type_counts(tables: Tables) -> DataFrame:
     day = parse_day("date")
-    per_id = (tables.trips.groupBy("city_id")
-              .agg(F.count_if(is_weekend(day)).alias("weekend_trips"),
-                   F.count_if(is_weekday(day)).alias("weekday_trips")))
+    per_id = (tables.trip_days.groupBy("city_id")
+              .agg(rows_where(is_weekend(day)).alias("weekend_trips"),
+                   rows_where(is_weekday(day)).alias("weekday_trips")))
     return (with_city_name(per_id, tables)
             .groupBy("city_name")
             .agg(F.sum("weekend_trips").alias("weekend_trips"),
@@ -52,7 +54,7 @@ def city_travel_profile(tables: Tables, per_day: bool = False) -> DataFrame:
 
 def _calendar_trip_counts(tables: Tables, month_key) -> DataFrame:
     """Non-null trip ids per city name and calendar month, via the calendar's date text."""
-    per_day = tables.trips.groupBy("city_id", "date").agg(F.count("trip_id").alias("n"))
+    per_day = tables.trip_days.groupBy("city_id", "date").agg(F.sum("trips").alias("n"))
     days = tables.calendar_dim.select("date", month_key.alias("month"))
     joined = with_city_name(per_day.join(days, "date"), tables)
     return joined.groupBy("city_name", "month").agg(F.sum("n").alias("trips"))
@@ -83,8 +85,8 @@ def actual_trips_by_day_type(tables: Tables, as_of=None, months: int = 6) -> Dat
     With ``as_of`` only days on or after ``as_of`` minus ``months`` count,
     mirroring the day-type target report.
     """
-    per_day = (tables.trips.groupBy("city_id", "date")
-               .agg(F.count("trip_id").alias("n"), F.sum("fare_amount").alias("fare")))
+    per_day = (tables.trip_days.groupBy("city_id", "date")
+               .agg(F.sum("trips").alias("n"), F.sum("fare").alias("fare")))
     days = tables.calendar_dim.select("date", "day_type", parse_day("date").alias("day"))
     if as_of is not None:
         days = days.filter(F.col("day") >= lookback_cutoff(tables, as_of, months))
@@ -97,7 +99,7 @@ def actual_trips_by_day_type(tables: Tables, as_of=None, months: int = 6) -> Dat
 @tables_job
 def top_bottom_cities_by_actual_trips(tables: Tables, n: int = 3) -> DataFrame:
     """The ``n`` cities with the most and the fewest trips taken; cities without trips count 0."""
-    per_id = tables.trips.groupBy("city_id").agg(F.count("trip_id").alias("n"))
+    per_id = tables.trip_days.groupBy("city_id").agg(F.sum("trips").alias("n"))
     totals = (tables.city_dim.join(per_id, "city_id", "left")
               .groupBy("city_name").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total_trips")))
     picked = top_and_bottom(totals, "total_trips", n, ["city_name"])
@@ -108,9 +110,9 @@ def top_bottom_cities_by_actual_trips(tables: Tables, n: int = 3) -> DataFrame:
 def monthly_trip_counts(tables: Tables) -> DataFrame:
     """Non-null trip ids per city name and calendar month of a parseable trip date."""
     month = month_start(parse_day("date"))
-    per_id = (tables.trips.filter(month.isNotNull())
+    per_id = (tables.trip_days.filter(month.isNotNull())
               .groupBy("city_id", month.alias("month"))
-              .agg(F.count("trip_id").alias("trips")))
+              .agg(F.sum("trips").alias("trips")))
     return (with_city_name(per_id, tables)
             .groupBy("city_name", "month").agg(F.sum("trips").alias("trips")))
 
@@ -208,7 +210,7 @@ def monthly_trip_trend_forecast(tables: Tables) -> DataFrame:
 @tables_job
 def driver_rating_distribution(tables: Tables) -> DataFrame:
     """Trips per city and driver rating, with each rating's share of the rated trips."""
-    per_id = tables.trips.groupBy("city_id", "driver_rating").agg(F.count(F.lit(1)).alias("n"))
+    per_id = tables.trip_days.groupBy("city_id", "driver_rating").agg(F.sum("rows").alias("n"))
     per_name = (with_city_name(per_id, tables)
                 .groupBy("city_name", "driver_rating").agg(F.sum("n").alias("trips")))
     rated = F.sum(F.when(F.col("driver_rating").isNotNull(), F.col("trips"))).over(
@@ -223,10 +225,9 @@ def driver_rating_distribution(tables: Tables) -> DataFrame:
 def ratings_by_city_month(tables: Tables) -> DataFrame:
     """Mean passenger and driver ratings per city and calendar month, unrounded."""
     month = month_start(parse_day("date"))
-    per_id = (tables.trips.filter(month.isNotNull())
+    per_id = (tables.trip_days.filter(month.isNotNull())
               .groupBy("city_id", month.alias("month"))
-              .agg(F.sum("passenger_rating").alias("pr"), F.count("passenger_rating").alias("pn"),
-                   F.sum("driver_rating").alias("dr"), F.count("driver_rating").alias("dn")))
+              .agg(*[F.sum(c).alias(c) for c in ("pr", "pn", "dr", "dn")]))
     per_name = (with_city_name(per_id, tables)
                 .groupBy("city_name", "month")
                 .agg(*[F.sum(c).alias(c) for c in ("pr", "pn", "dr", "dn")]))
@@ -243,11 +244,11 @@ def passenger_type_mix(tables: Tables) -> DataFrame:
     """Trips per city-month by the app's ``new`` / ``repeat`` tag, and the repeat share."""
     month = month_start(parse_day("date"))
     kind = F.col("passenger_type")
-    per_id = (tables.trips.filter(month.isNotNull())
+    per_id = (tables.trip_days.filter(month.isNotNull())
               .groupBy("city_id", month.alias("month"))
-              .agg(F.count_if(kind == "new").alias("new_trips"),
-                   F.count_if(kind == "repeat").alias("repeat_trips"),
-                   F.count(F.lit(1)).alias("rows")))
+              .agg(rows_where(kind == "new").alias("new_trips"),
+                   rows_where(kind == "repeat").alias("repeat_trips"),
+                   F.sum("rows").alias("rows")))
     per_name = (with_city_name(per_id, tables)
                 .groupBy("city_name", "month")
                 .agg(*[F.sum(c).alias(c) for c in ("new_trips", "repeat_trips", "rows")]))

@@ -1,9 +1,11 @@
 """Fare and revenue reports over the trip table.
 
-Trips are the one table that grows with traffic. Every report here first
-reduces them with a partial (map-side) aggregation keyed by ``city_id`` and
-at most a month, so a hot city costs one pre-aggregated row per task before
-the shuffle, and only then attaches the city name.
+Trips are the one table that grows with traffic. Every report here reads
+the trip-day rollup (``Tables.trip_days``), sums and counts per city id and
+day that a partial (map-side) aggregation builds from trips, so a hot city
+costs one pre-aggregated row per task before the shuffle. The reports then
+re-aggregate those sums by city and month, which is exact, and only then
+attach the city name.
 """
 
 from __future__ import annotations
@@ -27,11 +29,8 @@ def city_fare_trip_summary(tables: Tables) -> DataFrame:
     ratios. All three figures are exact and rounded to two places. Ordered by
     share, largest first.
     """
-    per_id = (tables.trips.groupBy("city_id")
-              .agg(F.count("trip_id").alias("trips"),
-                   F.sum("fare_amount").alias("fare"),
-                   F.count("fare_amount").alias("fares"),
-                   F.sum("distance_travelled_km").alias("km")))
+    per_id = (tables.trip_days.groupBy("city_id")
+              .agg(*[F.sum(c).alias(c) for c in ("trips", "fare", "fares", "km")]))
     per_name = (with_city_name(per_id, tables)
                 .groupBy("city_name")
                 .agg(F.sum("trips").alias("total_trips"), F.sum("fare").alias("fare"),
@@ -52,10 +51,8 @@ def city_fare_trip_summary(tables: Tables) -> DataFrame:
 @tables_job
 def fare_extreme_cities(tables: Tables) -> DataFrame:
     """Cities whose unrounded mean fare is the highest or the lowest, ties kept."""
-    per_id = (tables.trips.groupBy("city_id")
-              .agg(F.sum("fare_amount").alias("fare"), F.count("fare_amount").alias("fares"),
-                   F.sum("distance_travelled_km").alias("km"),
-                   F.count("distance_travelled_km").alias("kms")))
+    per_id = (tables.trip_days.groupBy("city_id")
+              .agg(*[F.sum(c).alias(c) for c in ("fare", "fares", "km", "kms")]))
     means = (with_city_name(per_id, tables)
              .groupBy("city_name")
              .agg(F.sum("fare").alias("fare"), F.sum("fares").alias("fares"),
@@ -90,7 +87,7 @@ def highest_revenue_month(tables: Tables) -> DataFrame:
     summary rows per month; trips are never multiplied. Months tie unless the
     summary repeats one.
     """
-    fares = tables.trips.groupBy("city_id").agg(F.sum("fare_amount").alias("fare"))
+    fares = tables.trip_days.groupBy("city_id").agg(F.sum("fare").alias("fare"))
     months = (tables.summary.groupBy("city_id", parse_day("month").alias("highest_revenue_month"))
               .agg(F.count(F.lit(1)).alias("rows")))
     revenue = (with_city_name(fares.join(months, "city_id"), tables)
@@ -104,9 +101,9 @@ def highest_revenue_month(tables: Tables) -> DataFrame:
 def highest_revenue_by_trip_month(tables: Tables) -> DataFrame:
     """Each city's highest-revenue calendar month from the trips' own dates, with its share."""
     month = month_start(parse_day("date"))
-    per_id = (tables.trips.filter(month.isNotNull())
+    per_id = (tables.trip_days.filter(month.isNotNull())
               .groupBy("city_id", month.alias("highest_revenue_month"))
-              .agg(F.sum("fare_amount").alias("fare")))
+              .agg(F.sum("fare").alias("fare")))
     revenue = (with_city_name(per_id, tables)
                .filter(F.col("city_name").isNotNull())
                .groupBy("city_name", "highest_revenue_month")
@@ -115,8 +112,8 @@ def highest_revenue_by_trip_month(tables: Tables) -> DataFrame:
 
 
 def _monthly_revenue(tables: Tables, month) -> DataFrame:
-    per_id = (tables.trips.groupBy("city_id", month.alias("month"))
-              .agg(F.sum("fare_amount").alias("fare")))
+    per_id = (tables.trip_days.groupBy("city_id", month.alias("month"))
+              .agg(F.sum("fare").alias("fare")))
     return (with_city_name(per_id, tables)
             .groupBy("city_name", "month")
             .agg(F.sum("fare").cast(MONEY).alias("monthly_revenue"))

@@ -82,18 +82,54 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     return F.broadcast(df) if rows <= max_rows else df
 
 
+# Keys of the trip-day rollup, and its measures: each a sum or a count whose
+# totals over any coarser key are exact.
+TRIP_DAY_KEYS = ("city_id", "date", "driver_rating", "passenger_type")
+
+
+def trip_day_rollup(trips: DataFrame) -> DataFrame:
+    """Trips reduced to one row per exact city id, date text, driver rating and app tag.
+
+    Carries the row count, non-null trip ids, and the sum and non-null count
+    of fare, distance and both ratings. Every trip report that needs only
+    those figures aggregates this instead of raw trips; its size is bounded by
+    cities x days x ratings x tags whatever the traffic.
+    """
+    return trips.groupBy(*TRIP_DAY_KEYS).agg(
+        F.count(F.lit(1)).alias("rows"), F.count("trip_id").alias("trips"),
+        F.sum("fare_amount").alias("fare"), F.count("fare_amount").alias("fares"),
+        F.sum("distance_travelled_km").alias("km"), F.count("distance_travelled_km").alias("kms"),
+        F.sum("passenger_rating").alias("pr"), F.count("passenger_rating").alias("pn"),
+        F.sum("driver_rating").alias("dr"), F.count("driver_rating").alias("dn"))
+
+
 class Tables:
     """The raw tables of one folder, read lazily.
 
     ``trips`` is the only table that grows with traffic; the others are
     bounded by cities x calendar and are offered broadcast-ready through
     ``city_dim`` and ``calendar_dim`` once their size is proved.
+    ``trip_days`` is the trip-day rollup: computed from trips on demand, or
+    read from ``trip_days_path`` once ``with_trip_days`` has written it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet",
+                 trip_days_path: str | None = None):
         self.spark = spark
         self.folder = folder
         self.fmt = fmt
+        self.trip_days_path = trip_days_path
+
+    @property
+    def trip_days(self) -> DataFrame:
+        if self.trip_days_path:
+            return self.spark.read.parquet(self.trip_days_path)
+        return trip_day_rollup(self.trips)
+
+    def with_trip_days(self, path: str) -> "Tables":
+        """Write the trip-day rollup to ``path`` and return tables that read it from there."""
+        trip_day_rollup(self.trips).write.mode("overwrite").parquet(path)
+        return Tables(self.spark, self.folder, self.fmt, path)
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str, fmt: str = "parquet") -> "Tables":

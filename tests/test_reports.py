@@ -147,3 +147,13 @@ def test_run_all_reports_writes_every_report(spark, data_root):
     for name, report in REPORTS.items():
         if name in ("city_fare_trip_summary", "monthly_revenue", "city_month_scorecard"):
             assert summary[name] == report(spark, source).count()
+
+
+def test_reports_over_a_written_rollup_equal_reports_over_raw_trips(spark, data_root):
+    from conftest import assert_same_rows
+    from ridelens.sources.tables import Tables
+
+    raw = Tables(spark, f"{data_root}/odd")
+    rolled = raw.with_trip_days(tempfile.mkdtemp(prefix="ridelens-rollup-"))
+    for name, report in REPORTS.items():
+        assert_same_rows(report(rolled).collect(), report(raw).collect(), name)
