@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property, wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,6 +87,26 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
 TRIP_DAY_KEYS = ("city_id", "date", "driver_rating", "passenger_type")
 
 
+def _counted(name: str) -> Column:
+    return F.col(name).isNotNull().cast("long")
+
+
+def trip_measures(trips: DataFrame) -> DataFrame:
+    """Trips with the rollup's columns, one row each: summing them gives the rollup's figures.
+
+    ``rows`` is 1, the counts are 0 or 1 and the sums are the raw values, so
+    a report aggregating this view does in one aggregation what it would do
+    over the stored rollup; Catalyst prunes the columns it does not use.
+    """
+    return trips.select(
+        *TRIP_DAY_KEYS, F.lit(1).cast("long").alias("rows"), _counted("trip_id").alias("trips"),
+        F.col("fare_amount").alias("fare"), _counted("fare_amount").alias("fares"),
+        F.col("distance_travelled_km").cast("long").alias("km"),
+        _counted("distance_travelled_km").alias("kms"),
+        F.col("passenger_rating").cast("long").alias("pr"), _counted("passenger_rating").alias("pn"),
+        F.col("driver_rating").cast("long").alias("dr"), _counted("driver_rating").alias("dn"))
+
+
 def trip_day_rollup(trips: DataFrame) -> DataFrame:
     """Trips reduced to one row per exact city id, date text, driver rating and app tag.
 
@@ -109,8 +129,10 @@ class Tables:
     ``trips`` is the only table that grows with traffic; the others are
     bounded by cities x calendar and are offered broadcast-ready through
     ``city_dim`` and ``calendar_dim`` once their size is proved.
-    ``trip_days`` is the trip-day rollup: computed from trips on demand, or
-    read from ``trip_days_path`` once ``with_trip_days`` has written it.
+    ``trip_days`` has the columns of the trip-day rollup: read from
+    ``trip_days_path`` once ``with_trip_days`` has written it, so many reports
+    share one scan of trips, and otherwise a per-trip view of the same
+    columns, so a single report needs one aggregation only.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet",
@@ -124,7 +146,7 @@ class Tables:
     def trip_days(self) -> DataFrame:
         if self.trip_days_path:
             return self.spark.read.parquet(self.trip_days_path)
-        return trip_day_rollup(self.trips)
+        return trip_measures(self.trips)
 
     def with_trip_days(self, path: str) -> "Tables":
         """Write the trip-day rollup to ``path`` and return tables that read it from there."""
