@@ -13,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.functions.dates import month_start, parse_day
+from ridelens.functions.dates import as_date_literal, day_type_of, month_start, parse_day
 from ridelens.functions.keys import normalize_city_id
 from ridelens.operators.reshape import unpivot_fixed
 from ridelens.functions.sql import sql_day
 from ridelens.plans.common import BUCKET_LABELS
-from ridelens.sources.tables import Tables, tables_job
+from ridelens.sources.tables import Tables, tables_job, trip_day_rollup
 
 
 @tables_job
@@ -91,3 +91,53 @@ FROM buckets b LEFT JOIN counts c
   ON b.month = c.month AND b.city_id = c.city_id AND least(c.trips, 10) = b.n
 GROUP BY b.month, b.city_id, b.n ORDER BY 1, 2, b.n
 """
+
+
+@tables_job
+def build_calendar(tables: Tables, start=None, end=None) -> DataFrame:
+    """One row per day with its month start, English month name and day type.
+
+    The span defaults to the first and last parseable day of the calendar
+    table, so the built calendar can be checked against it or extended by
+    passing ``end``. The days of the span come from one ``sequence``, bounded
+    by the span's length, exploded where the span is computed.
+    """
+    day = parse_day("date")
+    span = tables.calendar.agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    if start is not None:
+        span = span.withColumn("first", as_date_literal(start))
+    if end is not None:
+        span = span.withColumn("last", as_date_literal(end))
+    days = span.select(F.explode(F.sequence("first", "last")).alias("date"))
+    return (days.select("date", month_start(F.col("date")).alias("start_of_month"),
+                        F.date_format("date", "MMMM").alias("month_name"),
+                        day_type_of(F.col("date")).alias("day_type"))
+            .orderBy("date"))
+
+
+BUILD_CALENDAR_SQL = f"""
+WITH span AS (SELECT min({sql_day('date')}) AS first, max({sql_day('date')}) AS last FROM dim_date),
+days AS (SELECT CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS d FROM span)
+SELECT d AS date, date_trunc('month', d)::DATE AS start_of_month, strftime(d, '%B') AS month_name,
+       CASE WHEN isodow(d) IN (6, 7) THEN 'Weekend' ELSE 'Weekday' END AS day_type
+FROM days ORDER BY d
+"""
+
+
+@tables_job
+def build_trip_day_rollup(tables: Tables) -> DataFrame:
+    """Trip sums and counts per exact city id, date text, driver rating and app tag.
+
+    The table the report run writes once and every trip report aggregates.
+    """
+    return trip_day_rollup(tables.trips)
+
+
+BUILD_TRIP_DAY_ROLLUP_SQL = """
+SELECT city_id, date, driver_rating, passenger_type, count(*) AS rows, count(trip_id) AS trips,
+       sum(fare_amount) AS fare, count(fare_amount) AS fares,
+       CAST(sum(distance_travelled_km) AS BIGINT) AS km, count(distance_travelled_km) AS kms,
+       CAST(sum(passenger_rating) AS BIGINT) AS pr, count(passenger_rating) AS pn,
+       CAST(sum(driver_rating) AS BIGINT) AS dr, count(driver_rating) AS dn
+FROM fact_trips GROUP BY city_id, date, driver_rating, passenger_type
+"""

@@ -123,3 +123,13 @@ def test_register_tables_rerun_replaces(spark, data_root):
     names = {t.name for t in spark.catalog.listTables("rides_test")}
     assert names == set(TABLE_NAMES)
     assert first["fact_trips"] == read_raw(spark, source, "fact_trips").count()
+
+
+def test_built_calendar_round_trips_the_loaded_calendar(spark, data_root):
+    from ridelens.plans.builders import build_calendar
+
+    source = f"{data_root}/sf0.01"
+    loaded = loaders.load_calendar(spark, source, _fresh())
+    assert_same_rows(build_calendar(spark, source).collect(), loaded.collect(), "calendar")
+    longer = build_calendar(spark, source, end="2025-01-31")
+    assert longer.count() == loaded.count() + 31
