@@ -15,6 +15,7 @@ stop replaces partial output.
 from __future__ import annotations
 
 import argparse
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,23 +70,34 @@ DATED_REPORTS = {
 
 
 def run_all_reports(spark: SparkSession, source_dir: str, output_dir: str | None = None,
-                    as_of=None) -> DataFrame:
+                    as_of=None, parallelism: int = 8) -> DataFrame:
     """Write every report to ``output_dir/<report>``; return each report's folder and row count.
 
-    ``output_dir`` defaults to ``reports/`` under the shared work folder. The
-    row counts are read back from the written folders.
+    ``output_dir`` defaults to ``reports/`` under the shared work folder. Once
+    the rollup is written the reports are small, so up to ``parallelism`` of
+    them are submitted at a time from a thread pool and share the cluster.
+    The row counts are read back from the written folders.
     """
     out = (output_dir or f"{work_dir(spark)}/reports").rstrip("/")
     tables = Tables(spark, source_dir).with_trip_days(
         f"{default_target(spark, source_dir)}/trip_days")
-    runs = [(name, report(tables)) for name, report in REPORTS.items()]
-    runs += [(name, report(tables, as_of=as_of)) for name, report in DATED_REPORTS.items()]
-    for name, df in runs:
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+    # Prove the dimensions small and open the rollup once, before the report
+    # threads share them.
+    for shared in (tables.city_dim, tables.calendar_dim, tables.trip_days):
+        shared.columns
+    runs = [(name, report, {}) for name, report in REPORTS.items()]
+    runs += [(name, report, {"as_of": as_of}) for name, report in DATED_REPORTS.items()]
+
+    def write(run) -> None:
+        name, report, options = run
+        report(tables, **options).write.mode("overwrite").parquet(f"{out}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(write, runs))
     counts = [spark.read.parquet(f"{out}/{name}")
               .agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(name).alias("report"), F.lit(f"{out}/{name}").alias("path"), "rows")
-              for name, _ in runs]
+              for name, _, _ in runs]
     return reduce(DataFrame.unionByName, counts)
 
 

@@ -142,7 +142,7 @@ class Tables:
         self.fmt = fmt
         self.trip_days_path = trip_days_path
 
-    @property
+    @cached_property
     def trip_days(self) -> DataFrame:
         if self.trip_days_path:
             return self.spark.read.parquet(self.trip_days_path)
