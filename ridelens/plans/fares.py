@@ -81,7 +81,7 @@ def _top_revenue_months(revenue: DataFrame) -> DataFrame:
 def highest_revenue_month(tables: Tables) -> DataFrame:
     """Each city's top revenue month when trips pair with summary months by city alone.
 
-    The original report joins trips to the passenger summary on the city
+    The report joins trips to the passenger summary on the city
     only, so every summary month of a city receives the city's whole fare
     total, once per summary row. That fan-out is computed as fare total x
     summary rows per month; trips are never multiplied. Months tie unless the
