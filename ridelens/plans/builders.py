@@ -43,8 +43,7 @@ def build_passenger_summary(tables: Tables) -> DataFrame:
     return (counts.groupBy("month", "city_id")
             .agg(F.count_if(F.col("trips") == 1).alias("new_passengers"),
                  F.count_if(F.col("trips") >= 2).alias("repeat_passengers"),
-                 F.count(F.lit(1)).alias("total_passengers"))
-            .orderBy("month", "city_id"))
+                 F.count(F.lit(1)).alias("total_passengers")))
 
 
 @tables_job
@@ -58,9 +57,8 @@ def build_repeat_distribution(tables: Tables) -> DataFrame:
     capped = F.least(F.col("trips"), F.lit(10))
     wide = counts.groupBy("month", "city_id").agg(
         *[F.count_if(capped == k).alias(f"b{k}") for k in range(2, 11)])
-    return (unpivot_fixed(wide, ["month", "city_id"], [f"b{k}" for k in range(2, 11)],
-                          "trip_count", "repeat_passenger_count", BUCKET_LABELS)
-            .orderBy("month", "city_id", F.length("trip_count"), "trip_count"))
+    return unpivot_fixed(wide, ["month", "city_id"], [f"b{k}" for k in range(2, 11)],
+                         "trip_count", "repeat_passenger_count", BUCKET_LABELS)
 
 
 # SQL statements of the builders above, over the raw trips.
