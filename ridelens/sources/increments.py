@@ -30,7 +30,7 @@ from ridelens.sources.loaders import (
     default_target,
     outcome_of,
 )
-from ridelens.sources.tables import read_raw
+from ridelens.sources.tables import read_parquet_if_present, read_raw
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("load_window", T.StringType()),
@@ -52,12 +52,7 @@ def _as_timestamp(value) -> dt.datetime | None:
 
 def committed_windows(spark: SparkSession, target: str) -> DataFrame:
     """The manifest: one row per committed window, empty before the first load."""
-    try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{target}/_windows")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    return read_parquet_if_present(spark, f"{target}/_windows", MANIFEST_SCHEMA)
 
 
 def last_loaded(spark: SparkSession, target: str) -> dt.datetime | None:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property, wraps
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,6 +72,17 @@ def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet")
     return reader.format(fmt).load(table_path(folder, name, fmt))
 
 
+def read_parquet_if_present(spark: SparkSession, path: str,
+                            schema: T.StructType | str) -> DataFrame:
+    """The Parquet folder at ``path``, or an empty frame of ``schema`` before it is first written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only when a bounded count proves ``df`` is small.
 

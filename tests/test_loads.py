@@ -133,3 +133,12 @@ def test_built_calendar_round_trips_the_loaded_calendar(spark, data_root):
     assert_same_rows(build_calendar(spark, source).collect(), loaded.collect(), "calendar")
     longer = build_calendar(spark, source, end="2025-01-31")
     assert longer.count() == loaded.count() + 31
+
+
+def test_append_of_a_window_before_any_arrival_is_empty(spark, data_root):
+    source, target = f"{data_root}/odd", _fresh()
+    first = read_raw(spark, source, "fact_trips").agg(F.min("ingested_at")).first()[0]
+    early = increments.append_new_trips(spark, source, until=first - dt.timedelta(days=1),
+                                        target_dir=target)
+    assert early.count() == 0
+    assert increments.committed_windows(spark, target).count() == 1
