@@ -108,13 +108,16 @@ def trip_id_conflicts(tables: Tables) -> DataFrame:
     """Trip ids carried by records that differ: reused ids.
 
     ``records`` counts the id's rows, copies included; ``versions`` its
-    distinct rows. Distinct rows are counted first (a shuffle on all columns,
-    even for a hot id), then grouped by id with partial aggregation.
+    distinct rows. Spark plans the distinct count in two shuffles: rows are
+    first hashed on (id, whole row), which spreads even an id carried by a
+    large share of all rows, and reduced to one partial count per id on each
+    task before the shuffle on the id alone.
     """
-    versions = (tables.trips.filter(F.col("trip_id").isNotNull())
-                .groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("copies")))
-    return (versions.groupBy("trip_id")
-            .agg(F.sum("copies").alias("records"), F.count(F.lit(1)).alias("versions"))
+    rest = [c for c in TRIP_COLUMNS if c != "trip_id"]
+    return (tables.trips.filter(F.col("trip_id").isNotNull())
+            .groupBy("trip_id")
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.count_distinct(F.struct(*rest)).alias("versions"))
             .filter(F.col("versions") >= 2)
             .orderBy("trip_id"))
 
