@@ -125,17 +125,22 @@ def score_quality(
     """Add `perplexity`, the language's `threshold`, and `keep` to the documents.
 
     labels: `doc_id`, `quality` (1: trusted). The model learns from a bounded sample of trusted
-    documents, `training_docs` by the order of a hash of their ids. All documents are scored. The
-    threshold of a language is the given quantile of the perplexities of all its trusted documents
-    outside the sample, times `slack`; languages without any, null included, use all languages'.
-    Documents without words have no perplexity and are not kept. Added columns replace existing ones
-    of their names.
+    documents, at most `training_docs` and half of them, by a hash of their ids. All documents are
+    scored. The threshold of a language is the given quantile of the perplexities of all its trusted
+    documents outside the sample, times `slack`; languages without any, null included, use that of all
+    languages. Documents without words have no perplexity and are not kept. Without any trusted text
+    nothing can be judged: all documents are kept, without figures. Added columns replace existing
+    ones of their names.
     """
     spark = docs.sparkSession
     work_dir(spark)
     trusted = labels.where("quality = 1").select("doc_id").distinct()
     order = F.xxhash64("doc_id")
-    sample = trusted.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(order, "doc_id").limit(training_docs).checkpoint()
+    sample = trusted.join(docs.where("text is not null").select("doc_id"), "doc_id", "left_semi").where(F.pmod(order, F.lit(2)) == 0)
+    sample = sample.orderBy(order, "doc_id").limit(training_docs).checkpoint()
+    if sample.isEmpty():
+        unknown = F.lit(None).cast("double")
+        return docs.withColumns({"perplexity": unknown, "threshold": unknown, "keep": F.lit(True)})
     model = train_model(docs.join(F.broadcast(sample), "doc_id", "left_semi"))
     scored = docs.withColumn("perplexity", perplexity(spark, model, F.col("text")))
     held_out = (
@@ -151,7 +156,7 @@ def score_quality(
     for lang, value in limits.items():
         chosen = F.when(F.col("lang") == lang, value if value is not None else overall).otherwise(chosen)
     return scored.withColumn("threshold", chosen.cast("double")).withColumn(
-        "keep", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))
+        "keep", F.coalesce(F.col("perplexity") <= F.coalesce("threshold", F.lit(float("inf"))), F.lit(False))
     )
 
 
