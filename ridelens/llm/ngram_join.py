@@ -56,7 +56,8 @@ def _possible_partners(docs: DataFrame, sets: DataFrame, width: int, percent: in
     75 %), and stays if about a quarter of those also occur elsewhere. Elements travel in packed
     arrays; what several documents of a task share travels once.
     """
-    buckets = 8 * shuffle_width(docs.sparkSession)
+    groups = shuffle_width(docs.sparkSession)
+    buckets = 8 * groups
 
     def show(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -95,13 +96,22 @@ def _possible_partners(docs: DataFrame, sets: DataFrame, width: int, percent: in
         seen = owners[(np.r_[False, same] | np.r_[same, False])[: len(keys)] & (owners != SEVERAL)]
         ids = np.concatenate([seen, np.frombuffer(b"".join(counted["keys"]), np.int64)])
         shared = np.concatenate([np.ones(len(seen), np.int64), np.frombuffer(b"".join(counted["docs"]), np.int64)])
-        return pd.DataFrame({"doc_id": ids, "shared": shared}).groupby("doc_id", as_index=False).sum()
+        ids, where = np.unique(ids, return_inverse=True)
+        shared = np.bincount(where, shared, len(ids)).astype(np.int64)
+        to = (mix(ids.view(np.uint64)) % np.uint64(groups)).astype(np.int64)
+        rows = [(t, ids[to == t].tobytes(), shared[to == t].tobytes()) for t in np.unique(to).tolist()]
+        return pd.DataFrame(rows, columns=["to", "docs", "shared"])
+
+    def total(part: pd.DataFrame) -> pd.DataFrame:
+        sums = pd.DataFrame({"doc_id": np.frombuffer(b"".join(part["docs"]), np.int64), "shared": np.frombuffer(b"".join(part["shared"]), np.int64)})
+        return sums.groupby("doc_id", as_index=False).sum()
 
     shown = docs.where("doc_id is not null").select("doc_id", "text")
     shown = shown.mapInPandas(show, "bucket int, counted boolean, keys binary, docs binary")
-    counts = shown.groupBy("bucket").applyInPandas(meet, "doc_id long, shared long")
+    met = shown.groupBy("bucket").applyInPandas(meet, "to long, docs binary, shared binary")
+    counts = met.groupBy("to").applyInPandas(total, "doc_id long, shared long")
     least = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n_shingles") * percent / 100) / 8))
-    return counts.groupBy("doc_id").agg(F.sum("shared").alias("shared")).join(sets, "doc_id").where(F.col("shared") >= least)
+    return counts.join(sets, "doc_id").where(F.col("shared") >= least)
 
 
 def _join_tile(percent: int, tile: tuple, part: pd.DataFrame) -> pd.DataFrame:
