@@ -9,7 +9,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 from xxhash import xxh3_64_intdigest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from ridelens.llm.hashing import MULTIPLIER, pair
 from ridelens.llm.tables import read_table
@@ -70,10 +72,18 @@ STRETCH = ["gram", "whole", "row_key", "first", "last", "anchor"]
 STRETCH_TYPES = "gram long, whole long, row_key long, first long, last long, anchor long"
 
 
+@F.pandas_udf(BinaryType())
+def packed(texts: pd.Series) -> pd.Series:
+    """Texts as compressed UTF-8 bytes, to halve what the joins shuffle."""
+    pack = ZstdCompressor(level=3).compress
+    return texts.map(lambda t: pack((t or "").encode("utf-8", "replace")))
+
+
 def _cut(length: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unpack = ZstdDecompressor().decompress
         for frame in frames:
-            datas = [(t or "").encode("utf-8", "replace") for t in frame["text"]]
+            datas = [unpack(d) for d in frame["data"]]
             rows = [
                 (s["gram"], key, s["first"], s["anchor"], data[s["first"] : s["last"] + length])
                 for key, data, found in zip(frame["row_key"], datas, frame["stretches"]) for s in found
@@ -155,7 +165,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     work_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    stretches = docs.select("row_key", "text").where(F.octet_length("text") >= length).mapInPandas(_find_stretches(length), STRETCH_TYPES).checkpoint()
+    stretches = docs.select("row_key", "text").where(F.octet_length("text") >= length).mapInPandas(_find_stretches(length), STRETCH_TYPES)
     classes = stretches.groupBy("gram", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("row_key", "first", "last", "anchor")).alias("one"))
     kinds = classes.groupBy("gram").agg(F.count("*").alias("kinds"), F.sum("copies").alias("all")).where("all > 1")
     classes = classes.join(kinds, "gram").checkpoint()
@@ -164,15 +174,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     differing = classes.where("kinds > 1").groupBy("one.row_key").agg(
         F.collect_list(F.struct("gram", "one.first", "one.last", "one.anchor")).alias("stretches")
     )
-    cut = docs.select("row_key", "text").join(differing, "row_key").mapInPandas(_cut(length), "gram long, row_key long, first long, anchor long, bytes binary")
+    data = docs.select("doc_id", "row_key", packed("text").alias("data"))
+    cut = data.select("row_key", "data").join(differing, "row_key").mapInPandas(_cut(length), "gram long, row_key long, first long, anchor long, bytes binary")
     sorted_ = cut.repartition("gram").sortWithinPartitions("gram").mapInPandas(_resolve(length), "row_key long, first long, last long")
     removed = copied.unionByName(sorted_).groupBy("row_key").agg(F.collect_list(F.struct("first", "last")).alias("repeats"))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
-    def keep(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, found in zip(texts, repeats):
-            data, spans = (text or "").encode("utf-8", "replace"), []
+    def keep(datas: pd.Series, repeats: pd.Series) -> pd.DataFrame:
+        rows, unpack = [], ZstdDecompressor().decompress
+        for data, found in zip(datas, repeats):
+            data, spans = unpack(data), []
             for first, last in sorted((r["first"], r["last"] + length) for r in (found if found is not None else [])):
                 if spans and first <= spans[-1][1]:
                     spans[-1][1] = max(spans[-1][1], last)
@@ -183,7 +194,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             rows.append((len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), kept))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return docs.join(removed, "row_key", "left").select("doc_id", keep("text", "repeats").alias("r")).select("doc_id", "r.*")
+    return data.join(removed, "row_key", "left").select("doc_id", keep("data", "repeats").alias("r")).select("doc_id", "r.*")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
