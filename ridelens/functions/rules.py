@@ -9,7 +9,7 @@ CITY_ID_MAX_LENGTH = 5
 RATING_LIMIT = 10
 
 # A dimension city id: two capital letters followed by two digits.
-CITY_ID_PATTERN = r"^[A-Z]{2}[0-9]{2}$"
+CITY_ID_PATTERN = r"^[A-Z]{2}[0-9]{2}\z"
 
 
 def rating_out_of_range(rating: Column) -> Column:

@@ -15,12 +15,14 @@ stop replaces partial output.
 from __future__ import annotations
 
 import argparse
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelens.functions.dates import parse_day
 from ridelens.plans import demand, fares, passengers, targets
 from ridelens.session import build_session, work_dir
 from ridelens.sources.loaders import default_target
@@ -45,6 +47,9 @@ REPORTS = {
     "passenger_type_mix": demand.passenger_type_mix,
     "repeat_frequency_share": passengers.repeat_frequency_share,
     "repeat_frequency_pivot": passengers.repeat_frequency_pivot,
+    "repeat_frequency_vs_summary": passengers.repeat_frequency_vs_summary,
+    "smoothed_monthly_trips": demand.smoothed_monthly_trips,
+    "monthly_trip_trend_forecast": demand.monthly_trip_trend_forecast,
     "mean_repeat_rate_top_bottom": passengers.mean_repeat_rate_top_bottom,
     "repeat_rate_extreme_months": passengers.repeat_rate_extreme_months,
     "repeat_rate_extreme_months_by_year": passengers.repeat_rate_extreme_months_by_year,
@@ -80,7 +85,9 @@ def run_all_reports(spark: SparkSession, source_dir: str, output_dir: str | None
     """
     out = (output_dir or f"{work_dir(spark)}/reports").rstrip("/")
     tables = Tables(spark, source_dir).with_trip_days(
-        f"{default_target(spark, source_dir)}/trip_days")
+        f"{default_target(spark, source_dir)}/trip_days-{uuid.uuid4().hex}")
+    if as_of is None:
+        as_of = tables.calendar.agg(F.max(parse_day("date"))).first()[0]
     # Prove the dimensions small and open the rollup once, before the report
     # threads share them.
     for shared in (tables.city_dim, tables.calendar_dim, tables.trip_days):

@@ -150,19 +150,6 @@ FROM per_name
 ORDER BY percentage_contribution_to_total_trips DESC, city_name
 """
 
-FARE_EXTREME_CITIES_SQL = f"""
-WITH means AS (
-  SELECT c.city_name,
-         CAST({sql_cents('sum(t.fare_amount)')} AS DOUBLE) / (count(t.fare_amount) * 100) AS avg_amt,
-         CAST(sum(t.distance_travelled_km) AS DOUBLE) / count(t.distance_travelled_km) AS avg_dist
-  FROM {_CITY_TRIPS} GROUP BY c.city_name)
-SELECT city_name, avg_amt, avg_dist,
-       CASE WHEN avg_amt = (SELECT max(avg_amt) FROM means) THEN 'Highest Average Fare'
-            ELSE 'Lowest Average Fare' END AS fare_category
-FROM means
-WHERE avg_amt = (SELECT max(avg_amt) FROM means) OR avg_amt = (SELECT min(avg_amt) FROM means)
-"""
-
 _TOP_MONTHS = f"""
 SELECT city_name, highest_revenue_month, CAST(revenue AS DECIMAL(38,2)) AS revenue,
        {sql_ratio(sql_cents('revenue'), sql_cents('sum(revenue) OVER (PARTITION BY city_name)'), 100)}

@@ -74,7 +74,7 @@ def constraint_violations(tables: Tables) -> DataFrame:
         _repeated(n).alias("key_repeated"),
         _rows_where(n, city.isNull()).alias("city_id_null"),
         _rows_where(n, F.length(city) > CITY_ID_MAX_LENGTH).alias("city_id_too_long"),
-        F.sum("_out").alias("target_out_of_range"))
+        F.coalesce(F.sum("_out"), F.lit(0)).alias("target_out_of_range"))
     per_trip = tables.trips.groupBy("trip_id").agg(F.count(F.lit(1)).alias("_n"))
     trip_id = F.col("trip_id")
     trip_counts = per_trip.agg(

@@ -2,8 +2,8 @@
 
 Each run appends to the typed trip table the records that arrived after the
 last load, split into windows of ``ingested_at``. A window is written as its
-own partition (``load_window=<id>/outcome=...``) with dynamic partition
-overwrite, so writing it again replaces it instead of adding rows. Once its
+own folder (``load_window=<id>/outcome=...``), which writing it again replaces
+as a whole, so nothing of a stopped attempt remains. Once its
 data is in place the window is committed: one row appended to a manifest
 (``_windows``). A restart resumes after the last committed window and readers
 see only committed windows, so a stop at any point neither skips nor repeats
@@ -79,10 +79,9 @@ def load_window(spark: SparkSession, source_dir: str, target: str,
     window_id = _window_id(until)
     trips = _arrived(read_raw(spark, source_dir, "fact_trips"), since, until)
     annotated = annotate_trips(trips, read_raw(spark, source_dir, "dim_city"))
-    (annotated.withColumn("load_window", F.lit(window_id))
-     .withColumn("outcome", outcome_of(F.col("reject_reason")))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_window", "outcome").parquet(f"{target}/fact_trips"))
+    (annotated.withColumn("outcome", outcome_of(F.col("reject_reason")))
+     .write.mode("overwrite").partitionBy("outcome")
+     .parquet(f"{target}/fact_trips/load_window={window_id}"))
     commit = spark.createDataFrame(
         [(window_id, since, until, dt.datetime.now(dt.timezone.utc))], MANIFEST_SCHEMA)
     commit.write.mode("append").parquet(f"{target}/_windows")
@@ -98,12 +97,12 @@ def _stored_schema(spark: SparkSession, source_dir: str) -> T.StructType:
 def loaded_trips(spark: SparkSession, source_dir: str, target: str,
                  since=None, until=None) -> DataFrame:
     """Accepted rows of committed windows that arrived in (since, until]."""
-    windows = [r[0] for r in committed_windows(spark, target).select("load_window").collect()]
+    windows = committed_windows(spark, target).select("load_window").distinct()
     schema = _stored_schema(spark, source_dir)
-    if not windows:
+    if windows.isEmpty():
         return spark.createDataFrame([], schema).select(*TYPED_TRIP_COLUMNS)
     rows = (spark.read.schema(schema).parquet(f"{target}/fact_trips")
-            .filter((F.col("outcome") == ACCEPTED) & F.col("load_window").isin(windows)))
+            .filter(F.col("outcome") == ACCEPTED).join(windows, "load_window", "left_semi"))
     if until is not None:
         rows = _arrived(rows, _as_timestamp(since), _as_timestamp(until))
     elif since is not None:

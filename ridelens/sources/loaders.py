@@ -38,9 +38,11 @@ TYPED_TRIP_COLUMNS = ("trip_id", "date", "city_id", "passenger_id", "passenger_t
 def default_target(spark: SparkSession, source_dir: str) -> str:
     """Folder for the typed tables loaded from ``source_dir``, under the shared work folder.
 
-    Keyed by the source's absolute path, so loads of different sources never mix.
+    Keyed by the source's absolute path, so loads of different sources never mix. A path with a
+    scheme is absolute as it stands.
     """
-    key = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    path = source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
+    key = hashlib.sha1(path.encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/tables/{key}"
 
 
