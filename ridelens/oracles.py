@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from ridelens.plans import approx, builders, demand, fares, models, passengers, quality, targets
+from ridelens.plans import (
+    approx, builders, demand, fares, loyalty, meters, models, passengers, quality, targets,
+)
 from ridelens.sources import catalog, increments, loaders
 from ridelens.streaming import trips
 
-MODULES = (approx, builders, demand, fares, models, passengers, quality, targets,
+MODULES = (approx, builders, demand, fares, loyalty, meters, models, passengers, quality, targets,
            catalog, increments, loaders, trips)
 
 

@@ -49,6 +49,25 @@ def approx_fare_quantiles(tables: Tables, accuracy: int = QUANTILE_ACCURACY) ->
             .orderBy("city_name"))
 
 
+@tables_job
+def fare_quantiles_by_month(tables: Tables, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Approximate median and 95th-percentile fare per city name and calendar month.
+
+    All fares count, refunds and extreme ones included; trips without a readable date or a known
+    city do not.
+    """
+    month = month_start(parse_day("date"))
+    fares = with_city_name(
+        tables.trips.select("city_id", month.alias("month"), "fare_amount").dropna(subset=["month", "fare_amount"]),
+        tables)
+    q = F.percentile_approx("fare_amount", [0.5, 0.95], accuracy)
+    return (fares.groupBy("city_name", "month")
+            .agg(F.count(F.lit(1)).alias("fares"), q.alias("_q"))
+            .select("city_name", "month", "fares",
+                    F.col("_q")[0].cast("decimal(12,2)").alias("median_fare"),
+                    F.col("_q")[1].cast("decimal(12,2)").alias("p95_fare")))
+
+
 def _passenger_counts(trips: DataFrame) -> DataFrame:
     return (trips.filter(F.col("passenger_id").isNotNull())
             .groupBy(normalize_city_id("city_id").alias("city_id"), "passenger_id")

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.dates import month_start, parse_day
+from ridelens.functions.keys import normalize_city_id
 from ridelens.functions.numeric import cents, rounded_quotient, unrounded_quotient
 from ridelens.operators.ranking import extreme_rows
-from ridelens.functions.sql import sql_cents, sql_day, sql_ratio
+from ridelens.functions.sql import sql_canonical_city, sql_cents, sql_day, sql_ratio
 from ridelens.plans.common import MONEY, with_city_name
 from ridelens.sources.tables import Tables, tables_job
 
@@ -188,3 +189,40 @@ SELECT c.city_name, date_trunc('month', {sql_day('t.date')})::DATE AS month,
        CAST(sum(t.fare_amount) AS DECIMAL(38,2)) AS monthly_revenue
 FROM {_CITY_TRIPS} GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
 """
+
+
+@tables_job
+def month_close_restatement(tables: Tables, close_days: int = 7) -> DataFrame:
+    """Trips and revenue per city and month when its books closed, and now with late records.
+
+    A month closes at midnight `close_days` days after the first of the next month. Records
+    delivered twice count once; the change is null for a month that closed without trips.
+    """
+    trips = tables.trips.distinct().select(
+        normalize_city_id("city_id").alias("city_id"), month_start(parse_day("date")).alias("month"),
+        "trip_id", "fare_amount", "ingested_at").filter("month IS NOT NULL")
+    closes = F.date_add(F.add_months("month", 1), close_days).cast("timestamp_ntz")
+    in_time = F.col("ingested_at") < closes
+    sums = trips.groupBy("city_id", "month").agg(
+        F.count(F.when(in_time, F.col("trip_id"))).alias("trips_at_close"),
+        F.count("trip_id").alias("trips_final"),
+        F.sum(F.when(in_time, F.col("fare_amount"))).cast(MONEY).alias("revenue_at_close"),
+        F.sum("fare_amount").cast(MONEY).alias("revenue_final"))
+    moved = F.col("trips_final") - F.col("trips_at_close")
+    return sums.withColumn("trips_change_pct", rounded_quotient(moved, F.col("trips_at_close"), factor=100))
+
+
+MONTH_CLOSE_RESTATEMENT_SQL = f"""
+WITH t AS (
+  SELECT {sql_canonical_city()} AS city_id, date_trunc('month', {sql_day('date')})::DATE AS month, trip_id,
+         fare_amount, ingested_at
+  FROM (SELECT DISTINCT * FROM fact_trips) WHERE {sql_day('date')} IS NOT NULL),
+s AS (
+  SELECT city_id, month,
+         count(trip_id) FILTER (ingested_at < month + INTERVAL 1 MONTH + INTERVAL 7 DAY) AS trips_at_close,
+         count(trip_id) AS trips_final,
+         sum(fare_amount) FILTER (ingested_at < month + INTERVAL 1 MONTH + INTERVAL 7 DAY) AS revenue_at_close,
+         sum(fare_amount) AS revenue_final
+  FROM t GROUP BY ALL)
+SELECT *, {sql_ratio('(trips_final - trips_at_close)', 'trips_at_close', 100)} AS trips_change_pct FROM s
+"""

@@ -175,34 +175,35 @@ def _city_rules(city: Column) -> list[tuple[Column, str]]:
             (F.length(city) > CITY_ID_MAX_LENGTH, "city_id_too_long")]
 
 
-def _monthly_target(spark: SparkSession, source_dir: str, target_dir: str | None,
-                    table: str, value: str) -> DataFrame:
+def _monthly_target(raw: DataFrame, target: str, table: str, value: str) -> DataFrame:
     """A monthly target table under its declared rules; every row of a repeated key is rejected.
 
-    The key count is a window over the key: the table is bounded by cities x
-    months, so the one shuffle it costs is small.
+    The month is text or, from a database, a date. The key count is a window over the key: the table
+    is bounded by cities x months, so the one shuffle it costs is small.
     """
-    target = target_dir or default_target(spark, source_dir)
-    raw = read_raw(spark, source_dir, table).withColumn("_month", parse_day("month"))
+    typed = isinstance(raw.schema["month"].dataType, T.DateType)
+    raw = raw.withColumn("_month", F.col("month") if typed else parse_day("month"))
     reason = first_broken((F.col("_month").isNull(), "month_unparseable"),
                           *_city_rules(F.col("city_id")),
                           (_key_repeated("_month", "city_id"), "key_repeated"))
     annotated = raw.select(F.col("_month").alias("month"), "city_id", value,
                            _raw_if_rejected(reason, "month"), reason.alias("reject_reason"))
-    return _load(spark, annotated, f"{target}/{table}", ("month", "city_id", value))
+    return _load(raw.sparkSession, annotated, f"{target}/{table}", ("month", "city_id", value))
 
 
 def load_trip_targets(spark: SparkSession, source_dir: str,
                       target_dir: str | None = None) -> DataFrame:
     """Replace the monthly trip-target table, keeping only rows that keep every rule."""
-    return _monthly_target(spark, source_dir, target_dir, "monthly_target_trips",
+    return _monthly_target(read_raw(spark, source_dir, "monthly_target_trips"),
+                           target_dir or default_target(spark, source_dir), "monthly_target_trips",
                            "total_target_trips")
 
 
 def load_new_passenger_targets(spark: SparkSession, source_dir: str,
                                target_dir: str | None = None) -> DataFrame:
     """Replace the monthly new-passenger target table, keeping only rows that keep every rule."""
-    return _monthly_target(spark, source_dir, target_dir, "monthly_target_new_passengers",
+    return _monthly_target(read_raw(spark, source_dir, "monthly_target_new_passengers"),
+                           target_dir or default_target(spark, source_dir), "monthly_target_new_passengers",
                            "target_new_passengers")
 
 
@@ -213,8 +214,11 @@ def load_rating_targets(spark: SparkSession, source_dir: str,
     A target is allowed when NULL or, rounded half away from zero to two
     places, strictly between -10 and 10.
     """
-    target = target_dir or default_target(spark, source_dir)
-    raw = read_raw(spark, source_dir, "city_target_passenger_rating")
+    return _rating_target(read_raw(spark, source_dir, "city_target_passenger_rating"),
+                          target_dir or default_target(spark, source_dir))
+
+
+def _rating_target(raw: DataFrame, target: str) -> DataFrame:
     rating = F.col("target_avg_passenger_rating")
     rounded = F.round(rating, 2)
     reason = first_broken(*_city_rules(F.col("city_id")),
@@ -225,10 +229,85 @@ def load_rating_targets(spark: SparkSession, source_dir: str,
         F.when(reason.isNull(), rounded.cast("decimal(3,2)")).alias("target_avg_passenger_rating"),
         F.when(reason.isNotNull(), rating).alias("source_target_avg_passenger_rating"),
         reason.alias("reject_reason"))
-    return _load(spark, annotated, f"{target}/city_target_passenger_rating",
+    return _load(raw.sparkSession, annotated, f"{target}/city_target_passenger_rating",
                  ("city_id", "target_avg_passenger_rating"))
 
 
+def load_target_tables(trips: DataFrame, new_passengers: DataFrame, ratings: DataFrame, target_dir: str) -> DataFrame:
+    """Replace all three target tables from frames, such as JDBC reads, whose months may be real dates.
+
+    Returns the accepted rows of all three: table_name, month (null for ratings), city_id, target.
+    """
+    loaded = {
+        "monthly_target_trips": _monthly_target(trips, target_dir, "monthly_target_trips", "total_target_trips"),
+        "monthly_target_new_passengers": _monthly_target(
+            new_passengers, target_dir, "monthly_target_new_passengers", "target_new_passengers"),
+        "city_target_passenger_rating": _rating_target(ratings, target_dir).withColumn("month", F.lit(None).cast("date")),
+    }
+    rows = [table.select(F.lit(name).alias("table_name"), "month", "city_id",
+                         F.col(next(c for c in table.columns if "target" in c)).cast("decimal(12,2)").alias("target"))
+            for name, table in loaded.items()]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
+# Columns of a CSV file of trips, by their header: name and type in the typed trip table.
+CSV_TRIP_COLUMNS = {
+    "trip_id": ("trip_id", "string"), "date": ("date", "date"), "city_id": ("city_id", "string"),
+    "passenger_id": ("passenger_id", "bigint"), "passenger_type": ("passenger_type", "string"),
+    "distance_travelled(km)": ("distance_km", "decimal(12,2)"), "fare_amount": ("fare_amount", "decimal(12,2)"),
+    "passenger_rating": ("passenger_rating", "int"), "driver_rating": ("driver_rating", "int"),
+}
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+
+
+def _exact_number(text: Column, kind: str) -> Column:
+    """Plain decimal text as a number of type `kind`; null unless the type holds it exactly."""
+    short = F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    places = F.length(F.regexp_extract(short, r"\.([0-9]+)$", 1))
+    return F.when(text.rlike(PLAIN_NUMBER) & (places <= (2 if "," in kind else 0)), short.try_cast(kind))
+
+
+def _trimmed(text: Column) -> Column:
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
+def load_trip_csv(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Load trips from the lines of headed CSV files; returns the accepted rows.
+
+    The lines are a table of file_name, line_no (1 is the header) and line. A line needs all fields,
+    a readable date, a known city, and numbers that their columns hold exactly; no malformed value
+    becomes null. Other lines go to the quarantine with their text, place and reason.
+    """
+    target = target_dir or default_target(spark, source_dir)
+    lines = read_raw(spark, source_dir, "trip_csv_lines").withColumn("_text", _trimmed(F.col("line")))
+    header = lines.filter("line_no = 1").select("_text").first()
+    names = [n.strip().strip('"') for n in header[0].split(",")] if header else list(CSV_TRIP_COLUMNS)
+    if set(names) != set(CSV_TRIP_COLUMNS):
+        raise ValueError(f"unexpected header: {names}")
+    schema = ", ".join(f"`{n}` string" for n in [*names, "_malformed"])
+    options = {"columnNameOfCorruptRecord": "_malformed", "escape": '"', "ignoreLeadingWhiteSpace": "true",
+               "ignoreTrailingWhiteSpace": "true"}
+    known = broadcast_if_bounded(read_raw(spark, source_dir, "dim_city").select(F.col("city_id").alias("_known")).distinct())
+    parsed = lines.filter("line_no > 1 AND _text <> ''").withColumn("_row", F.from_csv("_text", schema, options))
+    texts = {n: F.nullif(_trimmed(F.col("_row")[n]), F.lit("")) for n in names}
+    parsed = parsed.select("file_name", "line_no", "line", F.col("_row")["_malformed"].alias("_malformed"),
+                           *[texts[n].alias(f"_{CSV_TRIP_COLUMNS[n][0]}") for n in names])
+    typed, rules = [], []
+    for column, kind in CSV_TRIP_COLUMNS.values():
+        text = F.col(f"_{column}")
+        value = {"date": parse_day(text), "string": F.upper(text) if column == "city_id" else text}.get(kind)
+        if value is None:
+            value = _exact_number(text, kind)
+            rules.append((text.isNotNull() & value.isNull(), f"{column}_malformed"))
+        typed.append(value.alias(column))
+    joined = parsed.join(known, F.upper("_city_id") == F.col("_known"), "left")
+    reason = first_broken((F.col("_malformed").isNotNull(), "field_count"),
+                          (parse_day("_date").isNull(), "date_unparseable"),
+                          (F.col("_known").isNull(), "city_unknown"), *rules)
+    annotated = joined.select(*typed, "file_name", "line_no", _raw_if_rejected(reason, "line"), reason.alias("reject_reason"))
+    return _load(spark, annotated, f"{target}/trip_csv", [c for c, _ in CSV_TRIP_COLUMNS.values()])
+
+
 def quarantine(spark: SparkSession, target_dir: str, table: str) -> DataFrame:
     """The rejected rows of a loaded table, each with its ``reject_reason``."""
     path = f"{target_dir}/{table}"

@@ -43,6 +43,12 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES = tuple(RAW_SCHEMAS)
 
+# Feeds beside the catalogued tables: taximeter readings, and lines of CSV files of booked trips.
+RAW_SCHEMAS |= {
+    "trip_meter": _schema(("trip_id", S), ("city_id", S), ("pickup_at", T.TimestampNTZType()), ("duration_s", I)),
+    "trip_csv_lines": _schema(("file_name", S), ("line_no", L), ("line", S)),
+}
+
 TRIP_COLUMNS = tuple(RAW_SCHEMAS["fact_trips"].fieldNames())
 
 # Upper bound on rows for a table to be broadcast to every task. Dimension
@@ -176,6 +182,10 @@ class Tables:
     def trips(self) -> DataFrame:
         return self.raw("fact_trips")
 
+    @property
+    def meter(self) -> DataFrame:
+        return self.raw("trip_meter")
+
     @property
     def city(self) -> DataFrame:
         return self.raw("dim_city")

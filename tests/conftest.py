@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from ridelens.sources.tables import TABLE_NAMES, table_path
+from ridelens.sources.tables import RAW_SCHEMAS, table_path
 
 
 @pytest.fixture(scope="session")
@@ -41,7 +41,7 @@ def spark() -> SparkSession:
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every raw table of ``folder`` as a view of its own name."""
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in RAW_SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(folder, name)}')")
     return con
 
