@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -22,17 +21,20 @@ def hash_words(words: Iterable[bytes], count: int) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, count)
 
 
-def text_blocks(texts: Iterable[str | None], fold: bool = True) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Hash texts in blocks of bounded size: (first text, word hashes end to end, words per text)."""
+def text_blocks(
+    texts: Iterable[str | None], fold: bool = True, block: int = BLOCK_WORDS
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Hash texts in blocks of about `block` words: (first text, word hashes end to end, words per text)."""
     first, held, total = 0, [], 0
     for at, text in enumerate(texts):
-        held.append(words_of(text, fold))
-        total += len(held[-1])
-        if total >= BLOCK_WORDS:
-            yield first, hash_words(chain.from_iterable(held), total), np.array([len(w) for w in held])
+        words = words_of(text, fold)
+        held.append(hash_words(words, len(words)))
+        total += len(words)
+        if total >= block:
+            yield first, np.concatenate(held), np.array([len(w) for w in held])
             first, held, total = at + 1, [], 0
     if held:
-        yield first, hash_words(chain.from_iterable(held), total), np.array([len(w) for w in held])
+        yield first, np.concatenate(held), np.array([len(w) for w in held])
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ from ridelens.llm.tables import read_table
 from ridelens.session import work_dir
 
 EDGE = np.uint64(1)  # stands before the first and after the last word
+SCORE_WORDS = 100_000  # scored at a time, which bounds a task's memory beside the model
 STUTTER = np.uint64(2)  # stands for the third and any later word of a run of one word
 
 
@@ -105,7 +106,7 @@ def perplexity(spark: SparkSession, model: dict[str, np.ndarray], text: Column)
         known = shared.value
         for texts in series:
             out = np.full(len(texts), np.nan)
-            for first, words, counts in text_blocks(texts, fold=False):
+            for first, words, counts in text_blocks(texts, fold=False, block=SCORE_WORDS):
                 before, word, ends = _transitions(words, counts)
                 kinds, where = np.unique(word, return_inverse=True)
                 p = _find(known["words"], kinds, known["unknown"])[where]
@@ -142,12 +143,10 @@ def score_quality(
         unknown = F.lit(None).cast("double")
         return docs.withColumns({"perplexity": unknown, "threshold": unknown, "keep": F.lit(True)})
     model = train_model(docs.join(F.broadcast(sample), "doc_id", "left_semi"))
-    scored = docs.withColumn("perplexity", perplexity(spark, model, F.col("text")))
-    held_out = (
-        scored.select("doc_id", "lang", "perplexity")
-        .join(trusted, "doc_id", "left_semi")
-        .join(F.broadcast(sample), "doc_id", "left_anti")
-    )
+    score = perplexity(spark, model, F.col("text"))
+    held_out = trusted.join(F.broadcast(sample), "doc_id", "left_anti")
+    held_out = docs.select("doc_id", "lang", "text").join(held_out, "doc_id", "left_semi")
+    held_out = held_out.select("lang", score.alias("perplexity")).checkpoint()
     limit = F.percentile_approx("perplexity", quantile, 10_000) * slack
     limits = held_out.where("lang is not null").groupBy("lang").agg(limit.alias("limit"))
     limits = {r["lang"]: r["limit"] for r in limits.unionByName(held_out.select(F.lit(None).cast("string").alias("lang"), limit.alias("limit"))).collect()}
@@ -155,7 +154,7 @@ def score_quality(
     chosen = F.lit(overall)
     for lang, value in limits.items():
         chosen = F.when(F.col("lang") == lang, value if value is not None else overall).otherwise(chosen)
-    return scored.withColumn("threshold", chosen.cast("double")).withColumn(
+    return docs.withColumn("perplexity", score).withColumn("threshold", chosen.cast("double")).withColumn(
         "keep", F.coalesce(F.col("perplexity") <= F.coalesce("threshold", F.lit(float("inf"))), F.lit(False))
     )
 
