@@ -145,8 +145,8 @@ def score_quality(
     model = train_model(docs.join(F.broadcast(sample), "doc_id", "left_semi"))
     score = perplexity(spark, model, F.col("text"))
     held_out = trusted.join(F.broadcast(sample), "doc_id", "left_anti")
-    held_out = docs.select("doc_id", "lang", "text").join(held_out, "doc_id", "left_semi")
-    held_out = held_out.select("lang", score.alias("perplexity")).checkpoint()
+    # Scored before the join, so that figures are shuffled and never texts; a semi join would sink below the scores.
+    held_out = docs.select("doc_id", "lang", score.alias("perplexity")).join(held_out, "doc_id").select("lang", "perplexity").checkpoint()
     limit = F.percentile_approx("perplexity", quantile, 10_000) * slack
     limits = held_out.where("lang is not null").groupBy("lang").agg(limit.alias("limit"))
     limits = {r["lang"]: r["limit"] for r in limits.unionByName(held_out.select(F.lit(None).cast("string").alias("lang"), limit.alias("limit"))).collect()}
