@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ridelens.functions.dates import month_start, parse_day
 from ridelens.functions.keys import normalize_city_id
 from ridelens.plans.common import MONEY, with_city_name
-from ridelens.sources.tables import Tables, tables_job
+from ridelens.session import work_dir
+from ridelens.sources.tables import Tables, broadcast_if_bounded, tables_job
 
 # log2 of the sketch's register count: 2^14 registers give a relative
 # standard error near 0.8%, and the sketch stays exact for small counts.
@@ -80,13 +81,15 @@ def approx_frequent_passengers(tables: Tables, support: float = 0.001) -> DataFr
 
     Counts per (city, passenger) are partially aggregated, so a passenger with
     a huge share of trips collapses to one row per task before the shuffle.
-    City totals are a second, tiny aggregation; adaptive execution broadcasts
-    them once their real size is known. The result is exact, which meets any
-    approximate bound.
+    City totals are a second aggregation of one column, checkpointed and
+    broadcast while few, so the counts, which grow with traffic, never meet on
+    their city. The result is exact, which meets any approximate bound.
     """
     counts = _passenger_counts(tables.trips)
-    totals = counts.groupBy("city_id").agg(F.sum("trips").alias("_n"))
-    return (counts.join(totals, "city_id")
+    totals = (tables.trips.filter(F.col("passenger_id").isNotNull())
+              .groupBy(normalize_city_id("city_id").alias("city_id")).agg(F.count(F.lit(1)).alias("_n")))
+    work_dir(tables.spark)
+    return (counts.join(broadcast_if_bounded(totals.checkpoint()), "city_id")
             .filter(F.col("trips") >= F.lit(support) * F.col("_n"))
             .select("city_id", "passenger_id", "trips")
             .orderBy("city_id", F.col("trips").desc(), "passenger_id"))
