@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -104,6 +105,14 @@ def test_language_model(docs):
     assert all(r["score"] < 0 for r in got.values()) and got[0]["score"] > got[0]["base_score"]
 
 
+def test_language_model_learns_frequent_contexts_from_all_texts(spark):
+    texts = {i: " ".join(f"the {RNG.choice('abcdefgh') * RNG.randint(1, 9)}" for _ in range(20)) for i in range(400)}
+    held = [i for i in texts if zlib.crc32(str(i).encode()) % 10 == 0]
+    texts |= dict.fromkeys(held, "the aaa the b the hh")
+    scores = {r["doc_id"]: r["score"] for r in score_texts(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert len(held) > 20 and [scores[i] for i in held] == pytest.approx([scores[held[0]]] * len(held), abs=1e-4)
+
+
 def test_pseudonyms(docs):
     assert sorted(permute(i, 500, b"k", "x") for i in range(500)) == list(range(500))
     # Made-up personal values.
