@@ -9,7 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
-from ridelens.llm import hashing, mixing, pseudonyms
+from ridelens.llm import hashing, mixing, pitman_yor, pseudonyms
 from ridelens.llm.decontamination import find_items, similarity
 from ridelens.llm.licenses import license_matches
 from ridelens.llm.mixing import capped_targets, mix_sources
@@ -113,6 +113,12 @@ def test_language_model_learns_frequent_contexts_from_all_texts(spark):
     assert len(held) > 20 and [scores[i] for i in held] == pytest.approx([scores[held[0]]] * len(held), abs=1e-4)
 
 
+def test_language_model_knows_the_frequency_of_every_word(docs, monkeypatch):
+    whole = {r["doc_id"]: r["score"] for r in score_texts(docs).collect()}
+    monkeypatch.setattr(pitman_yor, "LISTED_WORDS", 20)
+    assert {r["doc_id"]: r["score"] for r in score_texts(docs).collect()} == pytest.approx(whole, abs=1e-3)
+
+
 def test_pseudonyms(docs):
     assert sorted(permute(i, 500, b"k", "x") for i in range(500)) == list(range(500))
     # Made-up personal values.
