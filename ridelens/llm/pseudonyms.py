@@ -93,15 +93,24 @@ def _address(text: str, key: bytes) -> str | None:
 
 def _date(text: str, key: bytes) -> str | None:
     a, mark, b, _, c = re.split(r"([-/.])", text)
-    year_first = len(a) == 4
-    try:
-        day = dt.date(int(a), int(b), int(c)) if year_first else dt.date(int(c), int(b), int(a))
-    except ValueError:
+    if len(a) == 4:
+        readings = [(a, b, c, f"%Y{mark}%m{mark}%d")]
+    else:
+        readings = [(c, b, a, f"%d{mark}%m{mark}%Y"), (c, a, b, f"%m{mark}%d{mark}%Y")]
+    for year, month, day, look in readings:
+        try:
+            date = dt.date(int(year), int(month), int(day))
+            break
+        except ValueError:
+            continue
+    else:
         return None
-    if not 0 <= day.toordinal() - FIRST_DAY < DAYS:
+    if not 0 <= date.toordinal() - FIRST_DAY < DAYS:
         return None
-    new = dt.date.fromordinal(FIRST_DAY + permute(day.toordinal() - FIRST_DAY, DAYS, key, "date"))
-    return new.strftime(f"%Y{mark}%m{mark}%d" if year_first else f"%d{mark}%m{mark}%Y")
+    new = dt.date.fromordinal(FIRST_DAY + permute(date.toordinal() - FIRST_DAY, DAYS, key, "date"))
+    while (new.day > 12) != (date.day > 12):  # the order of day and month stays as clear as it was
+        new = dt.date.fromordinal(FIRST_DAY + permute(new.toordinal() - FIRST_DAY, DAYS, key, "date"))
+    return new.strftime(look)
 
 
 def _email(text: str, key: bytes) -> str | None:

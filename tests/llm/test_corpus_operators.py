@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 import zlib
 
 import numpy as np
@@ -129,6 +130,14 @@ def test_pseudonyms(docs):
     assert {r["doc_id"]: r["text"] for r in with_pseudonyms(docs, "key").collect()}[0] == BASE
 
 
+def test_month_first_dates():
+    # Made-up dates.
+    text, n = pseudonymise("12/25/1990 25/12/1990 1990-12-25 13/32/1990", b"k")
+    (m, d, y), day_first, year_first, invalid = (re.split("[/-]", t) for t in text.split())
+    assert n == 3 and (m, d, y) != ("12", "25", "1990") and int(d) > 12 >= int(m)
+    assert day_first == [d, m, y] and year_first == [y, m, d] and invalid == ["13", "32", "1990"]
+
+
 def test_licences(spark):
     rows = [(1, "x\nReleased under the MIT licence.\nReleased under the MIT License!", None, None, None), (2, None, None, None, None)]
     got = license_matches(spark.createDataFrame(rows, SCHEMA)).collect()
