@@ -10,7 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
-from ridelens.llm import hashing, mixing, pitman_yor, pseudonyms
+from ridelens.llm import hashing, licenses, mixing, pitman_yor, pseudonyms
 from ridelens.llm.decontamination import find_items, similarity
 from ridelens.llm.licenses import license_matches
 from ridelens.llm.mixing import capped_targets, mix_sources
@@ -144,6 +144,14 @@ def test_licences(spark):
     assert [(r["doc_id"], r["line"], r["license"]) for r in got] == [(1, 3, "MIT")]
 
 
+def test_licences_across_and_inside_lines(spark):
+    mit = licenses.TEXTS["MIT"].replace(", ", ",\n")
+    texts = ["This project is released under the MIT License. See LICENSE for details.", "a\nReleased under\nthe MIT License.\nb", f"Copyright\n\n{mit}\nend", licenses.TEXTS["BSD-3-Clause"]]
+    got = license_matches(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["line"], r["license"], r["dice"]) for r in got) == [(0, 1, "MIT", 1), (1, 2, "MIT", 1), (2, 3, "MIT", 1), (3, 1, "BSD-3-Clause", 1)]
+    assert {r["doc_id"]: r["notice"] for r in got}[1] == "Released under\nthe MIT License."
+
+
 def test_quality(spark):
     rows = [(i, " ".join(RNG.choices(["the", "cat", "sat", "on", "mats"], k=30)), "en", None, None) for i in range(60)]
     rows += [(100, "%% ## !! " * 10, "en", None, None), (101, None, None, None, None)]
