@@ -53,7 +53,8 @@ class ItemIndex:
 
     Windows of a text start at every fourth word. An item is represented by windows a few words
     shorter than itself, from four neighbouring starts at either end, so a copy has windows that are
-    the same word for word wherever it begins. Two fingerprints within 7 bits agree up to one bit in
+    the same word for word wherever it begins. Shorter windows from its middle find copies that lack
+    words at both ends. Two fingerprints within 7 bits agree up to one bit in
     one of their four 16-bit blocks; tables of all values that near to an item's blocks miss none.
     """
 
@@ -62,13 +63,16 @@ class ItemIndex:
         fits = {i: min(LONGEST, (len(w) - STEP + 1) // STEP * STEP) for i, (_, w) in enumerate(self.items)}
         self.short = {tuple(self.items[i][1]): i for i, size in fits.items() if size < STEP}
         self.sizes: list[int] = []
-        for size in sorted({size for size in fits.values() if size >= STEP}):
+        inner = {i: size for i, fit in fits.items() if (size := fit * 3 // 5 // STEP * STEP) >= 3 * STEP}
+        for size in sorted({size for size in (*fits.values(), *inner.values()) if size >= STEP}):
             if not self.sizes or size >= 1.25 * self.sizes[-1]:
                 self.sizes.append(size)
         self.prints, self.owners, self.tables = {}, {}, {}
         for size in self.sizes:
             mine = [i for i, fit in fits.items() if fit >= STEP and max(s for s in self.sizes if s <= fit) == size]
             starts = [(i, at) for i in mine for n in [len(self.items[i][1]) - size] for at in sorted({*range(STEP), *range(n - STEP + 1, n + 1)})]
+            middle = [i for i, fit in inner.items() if max((s for s in self.sizes if s <= fit), default=0) == size]
+            starts += [(i, (len(self.items[i][1]) - size) // 2 + k) for i in middle for k in range(STEP)]
             prints = [_fingerprints(_votes(hash_words(self.items[i][1][at : at + size], size)), size) for i, at in starts]
             self.prints[size], self.owners[size], self.tables[size] = np.concatenate(prints), starts, []
             for block in range(4):

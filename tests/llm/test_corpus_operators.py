@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from ridelens.llm import hashing, licenses, mixing, pitman_yor, pseudonyms
-from ridelens.llm.decontamination import find_items, similarity
+from ridelens.llm.decontamination import ItemIndex, find_items, similarity
 from ridelens.llm.licenses import license_matches
 from ridelens.llm.mixing import capped_targets, mix_sources
 from ridelens.llm.ngram_join import similar_documents
@@ -76,6 +76,16 @@ def test_benchmark_items(spark, docs):
     assert {(r["doc_id"], r["item_id"]) for r in find_items(docs, items).collect()} == expected >= {(0, 1), (1, 1), (2, 1), (9, 1)}
 
 
+def test_benchmark_items_trimmed_at_both_ends():
+    rng = random.Random(5)
+    words = lambda n: [f"w{int(3000 * rng.random() ** 3)}" for _ in range(n)]
+    items = [words(60) for _ in range(400)]
+    index = ItemIndex([(i, " ".join(item)) for i, item in enumerate(items)])
+    for i, item in enumerate(items):
+        text = [w.encode() for w in words(100 + i % 4) + item[4:-4] + words(100)]
+        assert i in {found for _, found in index.candidates(hashing.hash_words(text, len(text)))}
+
+
 def test_shards_and_slots(spark):
     rows = number_slots(assign_shards(spark.range(2000).withColumnRenamed("id", "doc_id"), [1.0, 1.0, 2.0])).collect()
     for shard, share in enumerate([0.25, 0.25, 0.5]):
