@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.session import work_dir
@@ -16,7 +17,7 @@ LETTERS = r"A-Za-zÀ-ÿ"
 HELD_WORDS = 300_000
 ROWS = 100_000
 END = "\n"
-PRIME, MASK = 0x100000001B3, (1 << 64) - 1
+ROOT, PRIME, MASK = 0xCBF29CE484222325, 0x100000001B3, (1 << 64) - 1
 
 
 def _count_runs(min_length: int):
@@ -66,30 +67,74 @@ def _frames(rows: Iterator[tuple], columns: list[str]) -> Iterator[pd.DataFrame]
     yield pd.DataFrame(held, columns=columns)
 
 
-def _prefixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The nodes on a word's two paths, from the first one at which words of similar length enter."""
+def bit(letter: str) -> int:
+    """The letter's place in a set of letters; letters 64 apart share one."""
+    return 1 << ord(letter) % 64
+
+
+def deeper(node: int, letters: str) -> int:
+    """The node below `node` that the letters lead to."""
+    for letter in letters:
+        node = ((node ^ ord(letter)) * PRIME) & MASK
+        node ^= node >> 29
+    return node
+
+
+def _edges(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A word's steps on its two paths, from the first node at which words of similar length enter."""
     def rows():
         for frame in frames:
             for word, n in zip(frame["word"], frame["n"]):
                 shallow = [min(d) for d in zip(*map(entry_depths, range(len(word) - 1, len(word) + 2)))]
                 for path, first, entry in zip(spelled(word), shallow, entry_depths(len(word))):
-                    node = 0xCBF29CE484222325
-                    for depth, letter in enumerate(path):
-                        if depth >= first:
-                            yield path, n, depth, node - (1 << 63), letter, depth == entry
-                        node = ((node ^ ord(letter)) * PRIME) & MASK
-                        node ^= node >> 29
+                    node = deeper(ROOT, path[:first])
+                    for depth in range(first, len(path)):
+                        after = bit(path[depth + 1]) if depth + 1 < len(path) else 0
+                        yield node - (1 << 63), path[depth], path, n, after - (after >> 63 << 64), depth == entry
+                        node = deeper(node, path[depth])
+
+    return _frames(rows(), ["node", "letter", "path", "n", "after", "entry"])
 
-    return _frames(rows(), ["path", "n", "depth", "node", "letter", "entry"])
+
+def trie_nodes(words: DataFrame) -> DataFrame:
+    """The tries over words (`word`, `n`) as one row per node with its edges, at most one a letter.
+
+    An edge holds the first and last path that take it: what both have in common is the way to the next
+    fork, and if they are the same, that word is all that follows. So only nodes at which paths part or
+    words enter are kept, and a walk takes as many steps as there are forks, however long the words.
+    `after` is the set of letters that follow the edge's own.
+    """
+    steps = words.mapInPandas(_edges, "node long, letter string, path string, n long, after long, entry boolean")
+    edges = steps.groupBy("node", "letter").agg(
+        F.min("path").alias("low"), F.max("path").alias("high"), F.max("n").alias("n"),
+        F.bit_or("after").alias("after"), F.max("entry").alias("entry"))
+    nodes = edges.groupBy("node").agg(
+        F.collect_list(F.struct("letter", "low", "high", "n", "after")).alias("edges"), F.max("entry").alias("entry"))
+    return nodes.where("entry OR size(edges) > 1").select("node", "edges")
+
+
+def _enter(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows():
+        for frame in frames:
+            for word in frame["word"]:
+                for path, depth in zip(spelled(word), entry_depths(len(word))):
+                    yield path, depth, depth, deeper(ROOT, path[:depth]) - (1 << 63), 0, None, 0
+
+    return _frames(rows(), STATE)
 
 
 def _advance(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Move states along the edges they were joined with, spending at most one edit."""
     def rows():
         for frame in frames:
-            for path, at, edits, label, child, end, n in zip(*(frame[c].tolist() for c in (
-                    "path", "position", "edits", "label", "child", "end", "n"))):
-                size = len(label)
+            for path, at, depth, node, edits, low, high, n in zip(*(frame[c].tolist() for c in (
+                    "path", "position", "depth", "node", "edits", "low", "high", "n"))):
+                fork = len(low)
+                if low != high:
+                    fork = depth + 1
+                    while low[fork] == high[fork]:
+                        fork += 1
+                label, size = low[depth:fork], fork - depth
                 if path.startswith(label, at):
                     moved = ((at + size, edits),)
                 elif edits:
@@ -107,35 +152,30 @@ def _advance(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     if path.startswith(label[same:], here + 1):  # one letter less
                         moved.append((at + size + 1, 1))
                 for position, spent in moved:
-                    if end is None and position < len(path) or end is not None and spent and position == len(path):
-                        yield path, position, child, spent, end, n
+                    if low == high:
+                        if spent and position == len(path):
+                            yield path, position, fork, 0, spent, low, n
+                    elif position < len(path):
+                        yield path, position, fork, deeper(node + (1 << 63), label) - (1 << 63), spent, None, 0
 
-    return _frames(rows(), ["path", "position", "node", "edits", "end", "n"])
+    return _frames(rows(), STATE)
 
 
-STATE = "path string, position int, node long, edits int, end string, n long"
+STATE = ["path", "position", "depth", "node", "edits", "end", "n"]
+STATE_TYPES = "path string, position int, depth int, node long, edits int, end string, n long"
 
 
-def trie_edges(words: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(edges, entries) of the tries over words: `word`, `n`.
+def _possible() -> Column:
+    """Edges that a state can take, judged by the edge's letter and those behind it."""
+    def letter(ahead: int) -> Column:
+        return F.substring("path", F.col("position") + 1 + ahead, F.lit(1))
 
-    Only nodes where paths part or words enter are kept; an edge's label holds all letters up to the
-    next one, so a walk takes as many steps as there are forks, however long the words. The last edge
-    of a path names the word's path (`end`) and its n. Entries are the states in which words start.
-    """
-    on_path = words.mapInPandas(_prefixes, "path string, n long, depth int, node long, letter string, entry boolean")
-    forks = on_path.groupBy("node").agg(F.min("letter").alias("a"), F.max("letter").alias("b"), F.max("entry").alias("entry"))
-    kept = on_path.join(forks.where("entry OR a <> b").select("node"), "node")
-    steps = kept.groupBy("path", "n").agg(F.sort_array(F.collect_list(F.struct("depth", "node"))).alias("s"))
-    depth, last = F.col("s")[F.col("i")]["depth"], F.col("i") == F.size("s") - 1
-    following = F.get("s", F.col("i") + 1)
-    edges = steps.select("*", F.explode(F.sequence(F.lit(0), F.size("s") - 1)).alias("i")).select(
-        F.col("s")[F.col("i")]["node"].alias("node"),
-        F.substring("path", depth + 1, F.coalesce(following["depth"], F.length("path")) - depth).alias("label"),
-        F.coalesce(following["node"], F.lit(0)).alias("child"), F.when(last, F.col("path")).alias("end"),
-        F.when(last, F.col("n")).otherwise(0).alias("n"))
-    entries = on_path.where("entry").select("path", F.col("depth").alias("position"), "node", F.lit(0).alias("edits"))
-    return edges.distinct(), entries
+    def follows(ahead: int) -> Column:
+        return F.col("after").bitwiseAND(F.expr("shiftleft(1L, ascii(substring(path, position + %d, 1)) %% 64)" % (1 + ahead))) != 0
+
+    same, last = F.col("letter") == letter(0), F.col("letter") == END
+    other = follows(1) | follows(0) | ((F.col("letter") == letter(1)) & (last | follows(2)))
+    return F.when(F.col("edits") == 1, same & (last | follows(1))).otherwise(same | other)
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -149,26 +189,25 @@ def near_words(words: DataFrame) -> DataFrame:
 
     Returns word, near, near_n, each pair in both directions.
     """
-    work_dir(words.sparkSession)
-    edges, states = trie_edges(words)
-    edges = edges.checkpoint()
-    pairs = None
-    while True:
-        step = states.join(edges, "node").where("edits = 0 OR left(label, 1) = substring(path, position + 1, 1)")
-        step = step.select("path", "position", "edits", "label", "child", "end", "n").mapInPandas(_advance, STATE).checkpoint()
-        found = step.where("end IS NOT NULL").select("path", "end", "n")
-        pairs = found if pairs is None else pairs.unionByName(found)
-        states = step.where("end IS NULL").select("path", "position", "node", "edits")
-        if states.isEmpty():
-            break
-
-    def word(path: str):
+    spark = words.sparkSession
+    out = f"{work_dir(spark)}/spellings-{uuid.uuid4().hex}"
+    trie_nodes(words).write.parquet(f"{out}/nodes")
+    nodes = spark.read.parquet(f"{out}/nodes")
+    states, level = words.mapInPandas(_enter, STATE_TYPES), 0
+    while level == 0 or not states.isEmpty():
+        taken = states.join(nodes, "node").select("path", "position", "depth", "node", "edits", F.inline("edges")).where(_possible())
+        level += 1
+        taken.mapInPandas(_advance, STATE_TYPES).write.parquet(f"{out}/states/level={level}")
+        states = spark.read.schema(STATE_TYPES).parquet(f"{out}/states/level={level}").where("end IS NULL")
+    pairs = spark.read.schema(STATE_TYPES).parquet(*[f"{out}/states/level={i + 1}" for i in range(level)]).where("end IS NOT NULL")
+
+    def word(path: str) -> Column:
         inner = F.substring(path, F.lit(2), F.length(path) - 2)
         return F.when(F.col(path).startswith("f"), inner).otherwise(F.reverse(inner))
 
-    found_forwards = F.left("near", F.floor(F.length("word") / 2).cast("int")) == F.left("word", F.floor(F.length("word") / 2).cast("int"))
+    half = F.floor(F.length("word") / 2).cast("int")
     return (pairs.select(word("path").alias("word"), word("end").alias("near"), F.col("n").alias("near_n"), F.col("path").startswith("b").alias("back"))
-            .where(~F.col("back") | ~found_forwards)
+            .where(~F.col("back") | (F.left("near", half) != F.left("word", half)))  # the others were found forwards
             .where(F.levenshtein("word", "near", 1) == 1)  # nodes are hashes, which could coincide
             .drop("back"))
 
