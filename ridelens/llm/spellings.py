@@ -127,8 +127,8 @@ def _advance(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Move states along the edges they were joined with, spending at most one edit."""
     def rows():
         for frame in frames:
-            for path, at, depth, node, edits, low, high, n in zip(*(frame[c].tolist() for c in (
-                    "path", "position", "depth", "node", "edits", "low", "high", "n"))):
+            for path, at, depth, node, edits, low, high, n, after_letter in zip(*(frame[c].tolist() for c in (
+                    "path", "position", "depth", "node", "edits", "low", "high", "n", "after"))):
                 fork = len(low)
                 if low != high:
                     fork = depth + 1
@@ -155,7 +155,7 @@ def _advance(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     if low == high:
                         if spent and position == len(path):
                             yield path, position, fork, 0, spent, low, n
-                    elif position < len(path):
+                    elif position < len(path) and not (spent and size == 1 and not after_letter >> ord(path[position]) % 64 & 1):
                         yield path, position, fork, deeper(node + (1 << 63), label) - (1 << 63), spent, None, 0
 
     return _frames(rows(), STATE)
