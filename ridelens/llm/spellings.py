@@ -106,29 +106,32 @@ def trie_nodes(words: DataFrame) -> DataFrame:
     """
     steps = words.mapInPandas(_edges, "node long, letter string, path string, n long, after long, entry boolean")
     edges = steps.groupBy("node", "letter").agg(
-        F.min("path").alias("low"), F.max("path").alias("high"), F.max("n").alias("n"),
+        F.min("path").alias("low"), F.max("path").alias("high"), F.max("n").alias("end_n"),
         F.bit_or("after").alias("after"), F.max("entry").alias("entry"))
     nodes = edges.groupBy("node").agg(
-        F.collect_list(F.struct("letter", "low", "high", "n", "after")).alias("edges"), F.max("entry").alias("entry"))
+        F.collect_list(F.struct("letter", "low", "high", "end_n", "after")).alias("edges"), F.max("entry").alias("entry"))
     return nodes.where("entry OR size(edges) > 1").select("node", "edges")
 
 
 def _enter(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def rows():
         for frame in frames:
-            for word in frame["word"]:
+            for word, n in zip(frame["word"], frame["n"]):
                 for path, depth in zip(spelled(word), entry_depths(len(word))):
-                    yield path, depth, depth, deeper(ROOT, path[:depth]) - (1 << 63), 0, None, 0
+                    yield path, n, depth, depth, deeper(ROOT, path[:depth]) - (1 << 63), 0, None, 0
 
     return _frames(rows(), STATE)
 
 
 def _advance(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Move states along the edges they were joined with, spending at most one edit."""
+    """Move states along the edges they were joined with, spending at most one edit.
+
+    The edit adds a letter or replaces one by a later one: the pairs that takes are found from their other word.
+    """
     def rows():
         for frame in frames:
-            for path, at, depth, node, edits, low, high, n, after_letter in zip(*(frame[c].tolist() for c in (
-                    "path", "position", "depth", "node", "edits", "low", "high", "n", "after"))):
+            for path, n, at, depth, node, edits, low, high, end_n, following in zip(*(frame[c].tolist() for c in (
+                    "path", "n", "position", "depth", "node", "edits", "low", "high", "end_n", "after"))):
                 fork = len(low)
                 if low != high:
                     fork = depth + 1
@@ -145,24 +148,22 @@ def _advance(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         same += 1
                     here, after = at + same, label[same + 1:]
                     moved = []
-                    if path.startswith(after, here + 1):  # another letter
+                    if label[same] > path[here] and path.startswith(after, here + 1):  # a later letter
                         moved.append((at + size, 1))
                     if path.startswith(after, here):  # one letter more on the edge
                         moved.append((at + size - 1, 1))
-                    if path.startswith(label[same:], here + 1):  # one letter less
-                        moved.append((at + size + 1, 1))
                 for position, spent in moved:
                     if low == high:
                         if spent and position == len(path):
-                            yield path, position, fork, 0, spent, low, n
-                    elif position < len(path) and not (spent and size == 1 and not after_letter >> ord(path[position]) % 64 & 1):
-                        yield path, position, fork, deeper(node + (1 << 63), label) - (1 << 63), spent, None, 0
+                            yield path, n, position, fork, 0, spent, low, end_n
+                    elif position < len(path) and not (spent and size == 1 and not following >> ord(path[position]) % 64 & 1):
+                        yield path, n, position, fork, deeper(node + (1 << 63), label) - (1 << 63), spent, None, 0
 
     return _frames(rows(), STATE)
 
 
-STATE = ["path", "position", "depth", "node", "edits", "end", "n"]
-STATE_TYPES = "path string, position int, depth int, node long, edits int, end string, n long"
+STATE = ["path", "n", "position", "depth", "node", "edits", "end", "end_n"]
+STATE_TYPES = "path string, n long, position int, depth int, node long, edits int, end string, end_n long"
 
 
 def _possible() -> Column:
@@ -174,7 +175,7 @@ def _possible() -> Column:
         return F.col("after").bitwiseAND(F.expr("shiftleft(1L, ascii(substring(path, position + %d, 1)) %% 64)" % (1 + ahead))) != 0
 
     same, last = F.col("letter") == letter(0), F.col("letter") == END
-    other = follows(1) | follows(0) | ((F.col("letter") == letter(1)) & (last | follows(2)))
+    other = ((F.col("letter") > letter(0)) & follows(1)) | follows(0)
     return F.when(F.col("edits") == 1, same & (last | follows(1))).otherwise(same | other)
 
 
@@ -195,7 +196,7 @@ def near_words(words: DataFrame) -> DataFrame:
     nodes = spark.read.parquet(f"{out}/nodes")
     states, level = words.mapInPandas(_enter, STATE_TYPES), 0
     while level == 0 or not states.isEmpty():
-        taken = states.join(nodes, "node").select("path", "position", "depth", "node", "edits", F.inline("edges")).where(_possible())
+        taken = states.join(nodes, "node").select(*STATE[:6], F.inline("edges")).where(_possible())
         level += 1
         taken.mapInPandas(_advance, STATE_TYPES).write.parquet(f"{out}/states/level={level}")
         states = spark.read.schema(STATE_TYPES).parquet(f"{out}/states/level={level}").where("end IS NULL")
@@ -206,10 +207,12 @@ def near_words(words: DataFrame) -> DataFrame:
         return F.when(F.col(path).startswith("f"), inner).otherwise(F.reverse(inner))
 
     half = F.floor(F.length("word") / 2).cast("int")
-    return (pairs.select(word("path").alias("word"), word("end").alias("near"), F.col("n").alias("near_n"), F.col("path").startswith("b").alias("back"))
+    once = (pairs.select(word("path").alias("word"), "n", word("end").alias("near"), "end_n", F.col("path").startswith("b").alias("back"))
             .where(~F.col("back") | (F.left("near", half) != F.left("word", half)))  # the others were found forwards
-            .where(F.levenshtein("word", "near", 1) == 1)  # nodes are hashes, which could coincide
-            .drop("back"))
+            .where(F.levenshtein("word", "near", 1) == 1))  # nodes are hashes, which could coincide
+    return once.select(F.inline(F.array(
+        F.struct("word", "near", F.col("end_n").alias("near_n")),
+        F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")))))
 
 
 def group_spellings(words: DataFrame, ratio: int = 10) -> DataFrame:
