@@ -11,13 +11,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from ridelens.plans import (
-    approx, builders, demand, fares, loyalty, meters, models, passengers, quality, targets,
+    approx, builders, demand, fares, loyalty, meters, models, outings, passengers, quality, targets,
 )
-from ridelens.sources import catalog, increments, loaders
-from ridelens.streaming import trips
+from ridelens.sources import catalog, increments, loaders, mart
+from ridelens.streaming import matching, trips
 
-MODULES = (approx, builders, demand, fares, loyalty, meters, models, passengers, quality, targets,
-           catalog, increments, loaders, trips)
+MODULES = (approx, builders, demand, fares, loyalty, meters, models, outings, passengers, quality,
+           targets, catalog, increments, loaders, mart, matching, trips)
 
 
 def oracle_statements() -> dict[str, tuple[Callable, str]]:

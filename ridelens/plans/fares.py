@@ -226,3 +226,42 @@ s AS (
   FROM t GROUP BY ALL)
 SELECT *, {sql_ratio('(trips_final - trips_at_close)', 'trips_at_close', 100)} AS trips_change_pct FROM s
 """
+
+
+STUCK_METER = "99999.99"
+
+
+@tables_job
+def revenue_change_drivers(tables: Tables) -> DataFrame:
+    """Each city's revenue change since the month before, split into trips, distance per trip and price per km.
+
+    Trips are exchanged first, then distance, then price, so the three effects add up to the change.
+    All sums are whole cents and kilometres, which keeps every effect exact until it is rounded.
+    """
+    usable = tables.trips.filter(f"fare_amount < {STUCK_METER} AND distance_travelled_km IS NOT NULL")
+    monthly = (usable.distinct()
+               .groupBy(normalize_city_id("city_id").alias("city_id"), month_start(parse_day("date")).alias("month"))
+               .agg(F.count("*").alias("t"), F.sum("distance_travelled_km").alias("k"), F.sum("fare_amount").alias("fare"))
+               .filter("month IS NOT NULL").select("city_id", "month", "t", "k", cents(F.col("fare")).alias("r")))
+    before = monthly.select("city_id", F.add_months("month", 1).alias("month"),
+                            *[F.col(c).alias(f"{c}0") for c in ("t", "k", "r")])
+    t, k, r, t0, k0, r0 = (F.col(c).cast("decimal(38,0)") for c in ("t", "k", "r", "t0", "k0", "r0"))
+    return monthly.join(before, ["city_id", "month"]).select(
+        "city_id", "month", ((r - r0) / 100).cast(MONEY).alias("revenue_change"),
+        rounded_quotient(r0 * (t - t0), t0 * 100).alias("trips_effect"),
+        rounded_quotient(r0 * (k * t0 - t * k0), k0 * t0 * 100).alias("distance_effect"),
+        rounded_quotient(r * k0 - r0 * k, k0 * 100).alias("price_effect"))
+
+
+REVENUE_CHANGE_DRIVERS_SQL = f"""
+WITH m AS (SELECT {sql_canonical_city()} AS city_id, date_trunc('month', {sql_day('date')})::DATE AS month,
+                  CAST(count(*) AS HUGEINT) AS t, CAST(sum(distance_travelled_km) AS HUGEINT) AS k,
+                  {sql_cents('sum(fare_amount)')} AS r
+           FROM (SELECT DISTINCT * FROM fact_trips)
+           WHERE fare_amount < {STUCK_METER} AND distance_travelled_km IS NOT NULL AND {sql_day('date')} IS NOT NULL GROUP BY 1, 2)
+SELECT n.city_id, n.month, CAST((n.r - o.r) / 100 AS DECIMAL(38,2)) AS revenue_change,
+       {sql_ratio('(o.r * (n.t - o.t))', '(o.t * 100)')} AS trips_effect,
+       {sql_ratio('(o.r * (n.k * o.t - n.t * o.k))', '(o.k * o.t * 100)')} AS distance_effect,
+       {sql_ratio('(n.r * o.k - o.r * n.k)', '(o.k * 100)')} AS price_effect
+FROM m n JOIN m o ON n.city_id = o.city_id AND n.month = o.month + INTERVAL 1 MONTH
+"""

@@ -144,3 +144,101 @@ j AS (SELECT * FROM s JOIN t USING (city_id, month) WHERE rate IS NOT NULL)
 """ + " UNION ALL ".join(
     f"SELECT '{x}' AS factor, count({x}) AS city_months, CASE WHEN {_SAME.format(x)} THEN corr({x}, rate) END "
     "AS correlation FROM j" for x in FACTORS)
+
+
+@tables_job
+def months_since_last_ride(tables: Tables) -> DataFrame:
+    """Passengers per city, month in which they rode and the month of their ride before it.
+
+    A few hundred rows per city from which `count_passengers` answers every span. The null city stands
+    for all cities together; `before` is null for a first month.
+    """
+    months = tables.calendar.select(month_start(parse_day("date")).alias("month")).dropna().distinct()
+    trips = tables.trips.filter("passenger_id IS NOT NULL").select(
+        normalize_city_id("city_id").alias("city_id"), "passenger_id", month_start(parse_day("date")).alias("month"))
+    local = (trips.join(broadcast_if_bounded(months), "month").groupBy("city_id", "passenger_id")
+             .agg(F.collect_set("month").alias("months")))
+    everywhere = local.groupBy(F.lit(None).cast("string").alias("city_id"), "passenger_id").agg(
+        F.array_distinct(F.flatten(F.collect_list("months"))).alias("months"))
+    ridden = local.unionByName(everywhere).withColumn("months", F.sort_array("months"))
+    steps = F.transform("months", lambda month, i: F.struct(month.alias("month"), F.get("months", i - 1).alias("before")))
+    return ridden.select("city_id", F.inline(steps)).groupBy("city_id", "month", "before").agg(F.count("*").alias("passengers"))
+
+
+def count_passengers(steps: DataFrame, spans: DataFrame) -> DataFrame:
+    """Different passengers in each span (`first_month`, `last_month`) and city, from `months_since_last_ride`.
+
+    A passenger counts in the first month of the span in which they rode: the one whose ride before it
+    lies ahead of the span.
+    """
+    cities = steps.select("city_id").distinct()
+    grid = cities.crossJoin(broadcast_if_bounded(spans))  # cities x spans of the calendar, whatever the traffic
+    inside = (F.col("month").between(F.col("first_month"), F.col("last_month"))
+              & (F.col("before").isNull() | (F.col("before") < F.col("first_month"))))
+    counted = (steps.join(broadcast_if_bounded(spans), inside).groupBy("city_id", "first_month", "last_month")
+               .agg(F.sum("passengers").alias("passengers"))
+               .withColumnsRenamed({"city_id": "c", "first_month": "f", "last_month": "l"}))
+    same = F.col("city_id").eqNullSafe(F.col("c")) & (F.col("first_month") == F.col("f")) & (F.col("last_month") == F.col("l"))
+    return grid.join(counted, same, "left").select(
+        "city_id", "first_month", "last_month", F.coalesce("passengers", F.lit(0)).alias("passengers"))
+
+
+@tables_job
+def active_passengers_by_span(tables: Tables) -> DataFrame:
+    """Different passengers in every run of calendar months, per city and, with a null city, in all."""
+    months = tables.calendar.select(month_start(parse_day("date")).alias("month")).dropna().distinct()
+    spans = months.select(F.col("month").alias("first_month")).join(
+        broadcast_if_bounded(months.select(F.col("month").alias("last_month"))), F.col("first_month") <= F.col("last_month"))
+    return count_passengers(months_since_last_ride(tables), spans)
+
+
+ACTIVE_PASSENGERS_BY_SPAN_SQL = f"""
+WITH m AS (SELECT DISTINCT date_trunc('month', {sql_day('date')})::DATE AS month FROM dim_date
+           WHERE {sql_day('date')} IS NOT NULL),
+t AS (SELECT DISTINCT {sql_canonical_city()} AS city_id, passenger_id, date_trunc('month', {sql_day('date')})::DATE AS month
+      FROM fact_trips WHERE passenger_id IS NOT NULL),
+r AS (SELECT * FROM t SEMI JOIN m USING (month)),
+a AS (SELECT * FROM r UNION ALL SELECT NULL, passenger_id, month FROM r),
+s AS (SELECT c.city_id, f.month AS first_month, l.month AS last_month
+      FROM (SELECT DISTINCT city_id FROM a) c CROSS JOIN m f JOIN m l ON f.month <= l.month)
+SELECT s.city_id, first_month, last_month, count(DISTINCT passenger_id) AS passengers
+FROM s LEFT JOIN a ON a.city_id IS NOT DISTINCT FROM s.city_id AND a.month BETWEEN first_month AND last_month
+GROUP BY ALL
+"""
+
+
+@tables_job
+def next_trip_wait(tables: Tables) -> DataFrame:
+    """Share of passengers still away after so many days, per city, with waits that have not ended yet.
+
+    The product-limit estimate: an unfinished wait counts as waiting for as long as it has lasted. Trip
+    days are unique per passenger before they are put in order, so the calendar bounds each passenger.
+    """
+    days = tables.calendar.select(parse_day("date").alias("day")).dropna().distinct()
+    last = days.agg(F.max("day")).scalar()
+    ridden = (tables.trips.filter("passenger_id IS NOT NULL")
+              .select(normalize_city_id("city_id").alias("city_id"), "passenger_id", parse_day("date").alias("day"))
+              .join(broadcast_if_bounded(days), "day").distinct())
+    again = F.lead("day").over(Window.partitionBy("city_id", "passenger_id").orderBy("day"))
+    waits = ridden.select("city_id", "day", again.alias("again")).groupBy(
+        "city_id", F.datediff(F.coalesce("again", last), "day").alias("days")).agg(
+        F.count("*").alias("lasted"), F.count("again").alias("returned"))
+    longer = Window.partitionBy("city_id").orderBy(F.desc("days"))
+    known = waits.withColumn("waiting", F.sum("lasted").over(longer)).filter("returned > 0")
+    stayed = F.product(1 - F.col("returned") / F.col("waiting")).over(Window.partitionBy("city_id").orderBy("days"))
+    return known.select("city_id", "days", "waiting", "returned", stayed.alias("still_away"))
+
+
+NEXT_TRIP_WAIT_SQL = f"""
+WITH d AS (SELECT DISTINCT {sql_day('date')} AS day FROM dim_date WHERE {sql_day('date')} IS NOT NULL),
+t AS (SELECT DISTINCT {sql_canonical_city()} AS city_id, passenger_id, {sql_day('date')} AS day
+      FROM fact_trips WHERE passenger_id IS NOT NULL),
+w AS (SELECT city_id, day, lead(day) OVER (PARTITION BY city_id, passenger_id ORDER BY day) AS again
+      FROM t SEMI JOIN d USING (day)),
+l AS (SELECT city_id, coalesce(again, (SELECT max(day) FROM d)) - day AS days, again IS NOT NULL AS back FROM w),
+n AS (SELECT e.city_id, e.days, (SELECT count(*) FROM l WHERE l.city_id = e.city_id AND l.days >= e.days) AS waiting, e.returned
+      FROM (SELECT city_id, days, count(*) AS returned FROM l WHERE back GROUP BY ALL) e)
+SELECT city_id, CAST(days AS INT) AS days, waiting, returned,
+       product(1 - returned / waiting) OVER (PARTITION BY city_id ORDER BY days) AS still_away
+FROM n
+"""

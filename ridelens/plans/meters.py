@@ -60,14 +60,15 @@ GROUP BY ALL
 """
 
 
-def _once_per_id(rows: DataFrame) -> DataFrame:
+def once_per_id(rows: DataFrame) -> DataFrame:
     """Rows whose trip_id stands for one row once exact copies are removed.
 
-    Dealing the rows by trip_id first lets the copies, the count and the later join share one shuffle.
+    An id stands for one row if its least and its greatest row are the same. Both are found on each
+    task before the shuffle, so an id carried by very many rows fills no task.
     """
-    rows = rows.filter("trip_id IS NOT NULL").repartition("trip_id").distinct()
-    others = [F.first(c).alias(c) for c in rows.columns if c != "trip_id"]
-    return rows.groupBy("trip_id").agg(F.count("*").alias("_rows"), *others).filter("_rows = 1").drop("_rows")
+    row = F.struct(*[c for c in rows.columns if c != "trip_id"])
+    ends = rows.filter("trip_id IS NOT NULL").groupBy("trip_id").agg(F.min(row).alias("a"), F.max(row).alias("b"))
+    return ends.filter("a <=> b").select("trip_id", "a.*")
 
 
 @tables_job
@@ -76,8 +77,8 @@ def fare_per_minute(tables: Tables) -> DataFrame:
 
     Trips and readings pair by trip_id; ids that stand for several trips are left out.
     """
-    fares = _once_per_id(tables.trips).select("trip_id", "fare_amount").filter("fare_amount IS NOT NULL")
-    rides = _once_per_id(tables.meter).filter(_rode())
+    fares = once_per_id(tables.trips).select("trip_id", "fare_amount").filter("fare_amount IS NOT NULL")
+    rides = once_per_id(tables.meter).filter(_rode())
     sums = (fares.join(rides, "trip_id").groupBy("city_id", F.hour("pickup_at").alias("hour"))
             .agg(F.count("*").alias("trips"), F.sum("fare_amount").alias("fare"), F.sum("duration_s").alias("seconds")))
     return sums.select("city_id", "hour", "trips", rounded_quotient(
