@@ -13,11 +13,12 @@ from collections.abc import Callable
 from ridelens.plans import (
     approx, builders, demand, fares, loyalty, meters, models, outings, passengers, quality, targets,
 )
-from ridelens.sources import catalog, increments, loaders, mart
+from ridelens.sources import catalog, increments, loaders, mart, refresh
 from ridelens.streaming import matching, trips
 
 MODULES = (approx, builders, demand, fares, loyalty, meters, models, outings, passengers, quality,
-           targets, catalog, increments, loaders, mart, matching, trips)
+           targets, catalog, increments, loaders, mart, refresh,
+           matching, trips)
 
 
 def oracle_statements() -> dict[str, tuple[Callable, str]]:

@@ -21,15 +21,14 @@ from ridelens.plans.common import BUCKET_LABELS
 from ridelens.sources.tables import Tables, tables_job, trip_day_rollup
 
 
-@tables_job
-def passenger_trip_counts(tables: Tables) -> DataFrame:
+def passenger_trip_counts(trips: DataFrame) -> DataFrame:
     """Trips per (month, normalised city id, passenger) over distinct trip records.
 
     Records need a passenger and a parseable date; the filter runs before the
     de-duplication so fewer rows are shuffled.
     """
     day = parse_day("date")
-    usable = tables.trips.filter(F.col("passenger_id").isNotNull() & day.isNotNull())
+    usable = trips.filter(F.col("passenger_id").isNotNull() & day.isNotNull())
     return (usable.distinct()
             .groupBy(month_start(day).alias("month"),
                      normalize_city_id("city_id").alias("city_id"), "passenger_id")
@@ -39,7 +38,11 @@ def passenger_trip_counts(tables: Tables) -> DataFrame:
 @tables_job
 def build_passenger_summary(tables: Tables) -> DataFrame:
     """New, repeat and all passengers per month and city from the trips."""
-    counts = passenger_trip_counts(tables)
+    return summarize_passengers(passenger_trip_counts(tables.trips))
+
+
+def summarize_passengers(counts: DataFrame) -> DataFrame:
+    """The passenger summary of trip counts per month, city and passenger."""
     return (counts.groupBy("month", "city_id")
             .agg(F.count_if(F.col("trips") == 1).alias("new_passengers"),
                  F.count_if(F.col("trips") >= 2).alias("repeat_passengers"),
@@ -53,7 +56,11 @@ def build_repeat_distribution(tables: Tables) -> DataFrame:
     Nine rows per city-month with trips, empty buckets included as 0; the
     buckets add up to the month's repeat passengers.
     """
-    counts = passenger_trip_counts(tables)
+    return repeat_histogram(passenger_trip_counts(tables.trips))
+
+
+def repeat_histogram(counts: DataFrame) -> DataFrame:
+    """The repeat distribution of trip counts per month, city and passenger."""
     capped = F.least(F.col("trips"), F.lit(10))
     wide = counts.groupBy("month", "city_id").agg(
         *[F.count_if(capped == k).alias(f"b{k}") for k in range(2, 11)])

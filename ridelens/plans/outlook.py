@@ -70,9 +70,10 @@ def demand_level_shifts(tables: Tables, min_days: int = 28) -> DataFrame:
 def month_end_outlook(tables: Tables, day: int = 16, months: int = 6) -> DataFrame:
     """What each monthly target looks like on one day of the month, from the records received by then.
 
-    Earlier months tell how many trips a month has in the end for each one known on that day. All cities
-    together give that ratio over the last `months` months, as far as it was known at the time, since
-    small cities alone are mostly chance; without an earlier month the days passed give it. Trips are
+    Earlier months tell how many more trips a month gets for each one known on that day. All cities
+    together give that ratio, over the last `months` months as far as they were known at the time;
+    without an earlier month the days passed give it. What is still to come is shared out by the trips
+    known of each city in all these months, since a small city's half month is mostly chance. Trips are
     counted per month and month of arrival in one pass, and everything else works on those counts.
     """
     target = parse_day("month")
@@ -83,20 +84,21 @@ def month_end_outlook(tables: Tables, day: int = 16, months: int = 6) -> DataFra
     counts = (tables.trips.filter("trip_id IS NOT NULL")
               .groupBy("city_id", month_start(parse_day("date")).alias("month"), outlook.alias("known")).count()
               .filter("month IS NOT NULL"))
-    by_city = counts.groupBy("city_id", "month").agg(
-        F.sum(F.when(F.col("known") <= F.col("month"), F.col("count"))).alias("so_far"), F.sum("count").alias("actual"))
-    pooled = counts.groupBy("month", "known").agg(F.sum("count").alias("count"))
+    actual = counts.groupBy("city_id", "month").agg(F.sum("count").alias("actual_trips"))
     now = targets.select(F.col("month").alias("now")).distinct()
-    past = pooled.join(broadcast_if_bounded(now), (F.col("month") < F.col("now")) & (F.col("known") <= F.col("now"))
-                       & (F.col("month") >= F.add_months("now", -months)))
-    length = F.dayofmonth(F.last_day("month"))
-    ratios = (past.groupBy("now", "month").agg(
-        F.sum("count").alias("whole"), F.sum(F.when(F.col("known") <= F.col("month"), F.col("count"))).alias("part"))
-        .groupBy(F.col("now").alias("month_now")).agg((F.sum(F.col("whole") / length) / F.sum("part")).alias("per_day")))
+    seen = counts.join(broadcast_if_bounded(now), (F.col("known") <= F.col("now")) & F.col("month").between(F.add_months("now", -months), F.col("now")))
+    current, early = F.col("month") == F.col("now"), F.col("known") <= F.col("month")
+    days = F.dayofmonth(F.last_day("month"))
+    known = seen.groupBy("now", "city_id").agg(
+        F.sum(F.when(current, F.col("count"))).alias("so_far"), F.sum("count").alias("seen"),
+        F.sum(F.when(~current, F.col("count") / days)).alias("whole"), F.sum(F.when(~current & early, F.col("count"))).alias("part"))
+    everywhere = known.groupBy("now").agg(*[F.sum(c).alias(f"all_{c}") for c in ("so_far", "seen", "whole", "part")])
+    shares = (known.join(broadcast_if_bounded(everywhere), "now").withColumnRenamed("now", "month"))
+    growth = F.coalesce(F.try_divide("all_whole", "all_part"), F.lit(1 / max(day - 1, 1))) * days
+    to_come = F.col("seen") / F.col("all_seen") * F.col("all_so_far") * F.greatest(growth - 1, F.lit(0.0))
     so_far = F.coalesce("so_far", F.lit(0))
-    expected = so_far * length * F.coalesce("per_day", F.lit(1 / max(day - 1, 1)))
-    return (targets.join(by_city, ["city_id", "month"], "left")
-            .join(broadcast_if_bounded(ratios), F.col("month") == F.col("month_now"), "left")
-            .select("city_id", "month", "trip_target", so_far.alias("trips_so_far"), expected.alias("expected_trips"),
-                    F.when(expected > F.col("trip_target"), "Above Target").otherwise("Below Target").alias("expected_status"),
-                    F.coalesce("actual", F.lit(0)).alias("actual_trips")))
+    expected = (so_far + F.coalesce(to_come, F.lit(0.0))).alias("expected_trips")
+    rows = targets.join(shares, ["city_id", "month"], "left").join(actual, ["city_id", "month"], "left")
+    return rows.select("city_id", "month", "trip_target", so_far.alias("trips_so_far"), expected,
+                       F.when(expected > F.col("trip_target"), "Above Target").otherwise("Below Target").alias("expected_status"),
+                       F.coalesce("actual_trips", F.lit(0)).alias("actual_trips"))
