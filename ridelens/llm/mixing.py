@@ -1,4 +1,4 @@
-"""Mix the sources of a corpus to target weights by repeating or leaving out whole documents."""
+"""Mix the sources of a corpus to target weights by repeating or leaving out documents."""
 
 from __future__ import annotations
 
@@ -65,13 +65,33 @@ def pivotal_rounding(keys: Sequence[object], masses: np.ndarray, seed: int) -> n
     return out
 
 
+def close_gap(gap: int, sizes: np.ndarray, taken: np.ndarray, most: float = MOST_COPIES) -> np.ndarray:
+    """Words that documents give more (or fewer) so that together they give `gap` more, largest documents first.
+
+    None gives less than nothing or more than `most` times its size.
+    """
+    order = np.argsort(-sizes, kind="stable")
+    room = (np.floor(most * sizes) - taken if gap > 0 else taken)[order].astype(np.int64)
+    before = np.cumsum(room) - room
+    more = np.zeros(len(sizes), np.int64)
+    more[order] = np.sign(gap) * np.clip(abs(gap) - before, 0, room)
+    return more
+
+
 def _rounds(seed: int, last: bool = False) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def decide(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["size", "doc_id"], kind="stable", ignore_index=True)
-        keys, masses = part["doc_id"].tolist(), pivotal_rounding(part["doc_id"].tolist(), part["mass"].to_numpy(), seed)
+        sizes, due = part["size"].to_numpy(), part["mass"].to_numpy()
+        masses = pivotal_rounding(part["doc_id"].tolist(), due, seed)
+        settled = (masses == 0) | (masses == 1)
+        more = np.zeros(len(part), np.int64)
         if last:
-            masses = np.array([m if m in (0, 1) else float(_draw(seed, k) < m) for k, m in zip(keys, masses)])
-        return part.assign(mass=masses)
+            more[~settled] = np.rint(masses * sizes)[~settled]
+            masses[~settled] = 0.0
+        gap = round(float(((due - masses) * sizes).sum())) - int(more.sum())
+        taken = ((part["whole"].to_numpy() + masses) * sizes)[settled]
+        more[settled] = close_gap(gap, sizes[settled], taken)
+        return part.assign(mass=masses, more=more)
 
     return decide
 
@@ -86,11 +106,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1.0, 2.0, 3.0), see
 
     Rounding is a reduction tree. Blocks of one source, about 20,000 documents in order of size, are
     rounded in parallel and leave at most one open fraction each; these meet in ever fewer blocks
-    until each source has settled its last one. Neighbours have similar sizes, so words come out
-    right as well as copies. Only one row per source reaches the driver. Draws depend on ids and the
-    seed, so reruns agree whatever the cluster.
+    until one is left, which gives that part of its words. Rounded copies differ in size from what was
+    due, so in each block the largest documents give some words more or fewer. Only one row per source
+    reaches the driver. Draws depend on ids and the seed, so reruns agree whatever the cluster.
 
-    Returns doc_id, source, size, source_size, target, copies.
+    Returns doc_id, source, size, source_size, target, taken: the words to take, whole copies first.
     """
     spark = docs.sparkSession
     work_dir(spark)
@@ -106,9 +126,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1.0, 2.0, 3.0), see
     schema = "rank int, name string, source_size long, target double, due double, blocks long"
     sources = spark.createDataFrame(plan, schema)
     due = sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).select(
-        "rank", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"), "doc_id", "size", (F.col("due") % 1).alias("mass")
+        "rank", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"), "doc_id", "size",
+        F.floor("due").alias("whole"), (F.col("due") % 1).alias("mass"), F.lit(0).cast("long").alias("more")
     )
-    shape = "rank int, block long, doc_id long, size long, mass double"
+    shape = "rank int, block long, doc_id long, size long, whole long, mass double, more long"
     rounded = due.groupBy("rank", "block").applyInPandas(_rounds(seed), shape).checkpoint()
 
     is_open = (F.col("mass") > 0) & (F.col("mass") < 1)
@@ -124,27 +145,25 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1.0, 2.0, 3.0), see
         left = left.where(is_open)
     return decided.join(F.broadcast(sources), "rank").select(
         "doc_id", F.col("name").alias("source"), "size", "source_size", "target",
-        (F.floor("due") + F.col("mass")).cast("long").alias("copies"),
+        ((F.col("whole") + F.col("mass")) * F.col("size") + F.col("more")).cast("long").alias("taken"),
     )
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from each document, repeats counted, beside its source's target."""
     mixed = mix_sources(read_table(spark, folder, "documents"))
-    return mixed.select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
-    )
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def take_mix(docs: DataFrame, **options: object) -> DataFrame:
     """The documents of the mix, each as often as it is taken, in their own columns.
 
-    Rows that share an id, source and size are one document to the mix: each gets the copies of the
-    one that is taken most.
+    Texts stay whole: a part of at least half a text counts as a copy. A document without words is
+    kept once, and so is a row without an id, which the mix cannot tell from others. Rows that share
+    an id, source and size are one document to the mix: each gets the copies of the one that is taken most.
     """
-    copies = mix_sources(docs, **options).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    return (
-        docs.join(copies, "doc_id")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*docs.columns)
-    )
+    copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
+    mixed = mix_sources(docs.where("doc_id IS NOT NULL"), **options).groupBy("doc_id").agg(F.max(copies).alias("copies"))
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row"))
+    known = rows.join(mixed, "doc_id").withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
+    return known.select("row.*").unionByName(docs.where("doc_id IS NULL"))

@@ -204,6 +204,6 @@ def join_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame, **options: int) -> DataFrame:
-    """The documents without near-duplicates of smaller id, in their own columns."""
+    """The documents without near-duplicates of smaller id, in their own columns; rows without an id stay."""
     groups = similar_documents(docs, **options).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(groups, "doc_id", "left_semi").select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))

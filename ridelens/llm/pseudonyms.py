@@ -65,19 +65,23 @@ def _fill(pattern: str, digits: str) -> str:
 
 
 def _number(text: str, key: bytes) -> str | None:
+    """A number of a card's length is valid with its check digit; others are personal if named so in front."""
+    named = re.match(NAMED, text, re.I)
+    if named:
+        new = _number(text[named.end():], key) or _fill(
+            text[named.end():], permute_text(re.sub(r"\D", "", text[named.end():]), key, "number"))
+        return named[0] + new
     digits = re.sub(r"\D", "", text)
-    if luhn_digit(digits[:-1]) == digits[-1]:
+    if len(digits) >= 13 and luhn_digit(digits[:-1]) == digits[-1]:
         body = permute_text(digits[:-1], key, "card")
         return _fill(text, body + luhn_digit(body))
-    new = permute_text(digits, key, "number")
-    while luhn_digit(new[:-1]) == new[-1]:  # stay among the numbers without a valid check digit
-        new = permute_text(new, key, "number")
-    return _fill(text, new)
+    return None
 
 
 def _phone(text: str, key: bytes) -> str | None:
+    """The last nine digits are permuted, which a number has with and without its country's code."""
     digits = re.sub(r"\D", "", text)
-    keep = len(digits) - 9 if text[0] == "+" else 0
+    keep = len(digits) - 9
     if not 10 <= len(digits) <= 15:
         return None
     return _fill(text, digits[:keep] + permute_text(digits[keep:], key, "phone"))
@@ -123,6 +127,9 @@ def _secret(text: str, key: bytes) -> str | None:
     return head + permute_text(text[len(head):], key, "secret")
 
 
+# Words that mark the number behind them as personal.
+NAMED = r"(?:account|acct|card|customer|insurance|member|passport|social security|ssn|tax id)(?: (?:number|no|nr))?[ .:#]{1,3}"
+
 # Kind of value, how it looks, and its pseudonym; None where validation fails. The first that fits wins.
 KINDS: list[tuple[str, str, Callable[[str, bytes], str | None]]] = [
     ("email", r"(?<![\w.%+-])[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
@@ -130,7 +137,7 @@ KINDS: list[tuple[str, str, Callable[[str, bytes], str | None]]] = [
     ("date", rf"(?<![\w.])(?:{'|'.join(rf'\d{{4}}{m}\d\d{m}\d\d|\d\d{m}\d\d{m}\d{{4}}' for m in ('-', '/', r'\.'))})(?!\w)", _date),
     ("address", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", _address),
     ("phone", r"(?<![\w+])(?:\+\d{1,3}[ -]?(?:\(\d{2,4}\)|\d{2,4})[ -]?\d{3,4}[ -]?\d{3,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\w)", _phone),
-    ("number", r"(?<!\w)\d(?:[ -]?\d){8,18}(?!\w)", _number),
+    ("number", rf"(?<!\w)(?i:{NAMED})?\d(?:[ -]?\d){{8,18}}(?!\w)", _number),
 ]
 LOOKS = re.compile("|".join(f"(?P<{kind}>{look})" for kind, look, _ in KINDS))
 MAKE = {kind: make for kind, _, make in KINDS}
@@ -154,7 +161,7 @@ def with_pseudonyms(docs: DataFrame, key: str, column: str = "text") -> DataFram
 
     E-mail names, phone, card and account numbers, network addresses, dates and access keys are permuted
     with the key within their own format: a valid card number becomes another valid one, a date another
-    date. Equal values get equal pseudonyms in every document, however they are punctuated. Null texts
+    date. Numbers that neither hold a valid check digit nor are named as personal stay. Equal values get equal pseudonyms in every document, however they are punctuated. Null texts
     stay null with 0 replaced. An existing column `replaced` is overwritten.
     """
     secret = hashlib.blake2b(key.encode(), digest_size=32).digest()
@@ -166,12 +173,17 @@ def with_pseudonyms(docs: DataFrame, key: str, column: str = "text") -> DataFram
             yield pd.DataFrame(new, columns=["text", "replaced"])
 
     changed: Column = change(F.col(column))
-    return docs.withColumn("_changed", changed).withColumns(
-        {column: F.col("_changed.text"), "replaced": F.col("_changed.replaced")}
-    ).drop("_changed")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), changed.alias("new"))
+    kept = [F.col("new.text").alias(c) if c == column else F.col("row")[c].alias(c) for c in docs.columns if c != "replaced"]
+    return rows.select(*kept, F.col("new.replaced").alias("replaced"))
+
 
+def pseudonymous_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """All documents with pseudonyms, under `key` or the one in `spark.ridelens.pseudonymKey`.
 
-def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with pseudonyms, under the key in `spark.ridelens.pseudonymKey`."""
-    key = spark.conf.get("spark.ridelens.pseudonymKey", "key for trial runs")
+    There is no key to fall back on: whoever knew it could turn every pseudonym back.
+    """
+    key = key or spark.conf.get("spark.ridelens.pseudonymKey", None)
+    if not key:
+        raise ValueError("set spark.ridelens.pseudonymKey to a secret of your own")
     return with_pseudonyms(read_table(spark, folder, "documents"), key)

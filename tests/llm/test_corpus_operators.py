@@ -98,9 +98,20 @@ def test_mix(spark):
     assert capped_targets([100, 100, 1], [1, 2, 3]) == pytest.approx([66, 132, 3])
     rows = [(i, prose(1 + i % 40), None, f"s{i % 3}", None) for i in range(600)]
     got = mix_sources(spark.createDataFrame(rows, SCHEMA)).toPandas()
-    assert len(got) == 600 and got["copies"].max() <= 3
-    taken = (got["size"] * got["copies"]).groupby(got["source"]).sum()
-    assert np.allclose(taken, got.groupby("source")["target"].first(), rtol=0.03)
+    assert len(got) == 600 and (got["taken"] >= 0).all() and (got["taken"] <= 3 * got["size"]).all()
+    assert np.allclose(got.groupby("source")["taken"].sum(), got.groupby("source")["target"].first(), atol=2)
+
+
+def test_small_and_odd_sources_meet_their_targets(spark):
+    sizes = [1, 900, 3, 0, 5000, 2, 2, 40, 7]
+    rows = [(i, "w " * n, None, [None, "a", "b"][i % 3], None) for i, n in enumerate(sizes)] + [(None, "w", None, "a", 1), (20, None, None, "c", None)]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    got = mix_sources(frame.where("doc_id IS NOT NULL")).toPandas()
+    assert (got["taken"] <= 3 * got["size"]).all()
+    by_source = got.groupby("source", dropna=False)
+    assert np.allclose(by_source["taken"].sum(), by_source["target"].first(), atol=2)
+    kept = mixing.take_mix(frame)
+    assert kept.columns == frame.columns and kept.where("doc_id IS NULL").count() == 1
 
 
 def test_pivotal_rounding_keeps_sums():
@@ -140,6 +151,19 @@ def test_pseudonyms(docs):
     assert {r["doc_id"]: r["text"] for r in with_pseudonyms(docs, "key").collect()}[0] == BASE
 
 
+def test_only_personal_numbers_change_and_equal_ones_stay_linked():
+    # Made-up numbers.
+    text, n = pseudonymise("+1 (269) 555-3296 (269) 555-3296 1 000 000 000 people, 4111111111111112, account no. 123456789", b"k")
+    with_code, without = text.split(" 1 000 000 000 people, 4111111111111112, ")[0].split(") ")[1:]
+    assert n == 3 and with_code.split(" (")[0] == without and "123456789" not in text and " account no. " in text
+    assert text[4:7] == text.split(" (")[2][:3]
+
+
+def test_a_key_is_needed(spark):
+    with pytest.raises(ValueError):
+        pseudonyms.pseudonymous_documents(spark, "unread")
+
+
 def test_month_first_dates():
     # Made-up dates.
     text, n = pseudonymise("12/25/1990 25/12/1990 1990-12-25 13/32/1990", b"k")
