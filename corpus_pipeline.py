@@ -1,6 +1,6 @@
 """Turn the raw documents into a sharded training corpus.
 
-Each stage reads what the one before it wrote, so a stopped run loses one stage at most.
+Each stage reads what the one before it wrote, so a run that names its folder can go on after a stop.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from ridelens.llm.quality import keep_quality
 from ridelens.llm.sharding import assign_shards
 from ridelens.llm.tables import read_table
 from ridelens.session import work_dir
+from ridelens.sources.tables import read_parquet_if_present
 
 SHARDS = 16
 
@@ -54,11 +55,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of a folder; each result is written and read again."""
-    out = f"{work_dir(spark)}/corpus-{uuid.uuid4().hex}"
+def run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of a folder; each result is written and read again.
+
+    Without `out` every run writes to a new folder. A run with the `out` of a stopped one takes over the
+    stages that it finished; each leaves a mark once its result is complete.
+    """
+    out = out or f"{work_dir(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, folder).write.parquet(f"{out}/{name}")
+        if read_parquet_if_present(spark, f"{out}/finished/{name}", "id long").isEmpty():
+            stage(spark, docs, folder).write.mode("overwrite").parquet(f"{out}/{name}")
+            spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{out}/finished/{name}")
         docs = spark.read.parquet(f"{out}/{name}")
     return docs

@@ -106,7 +106,9 @@ def test_anomaly_scores_match_a_numpy_fit(spark, data_root):
     raw = read_raw(spark, source, "fact_trips").toPandas()
     raw["city"] = raw["city_id"].str.strip().str.upper()
     usable = raw[raw["fare_amount"].notna() & (raw["distance_travelled_km"] > 0)]
-    unique = usable.drop_duplicates(subset=list(raw.columns[:10]))
+    # Refunds and stuck meters are scored, but say nothing about prices.
+    sound = usable[usable["fare_amount"].astype(float).between(0, 99999.98)]
+    unique = sound.drop_duplicates(subset=list(raw.columns[:10]))
     scored = models.fare_anomaly_scoring(spark, source).toPandas()
     assert len(scored) == len(usable[usable["city"].isin(scored["city_id"].unique())])
     for city, group in unique.groupby("city"):
@@ -127,10 +129,7 @@ def test_demand_segments_cover_every_city_once_and_are_stable(spark, data_root):
     first = models.city_demand_segments(spark, source, k=3).toPandas()
     again = models.city_demand_segments(spark, source, k=3).toPandas()
     cities = read_raw(spark, source, "dim_city").toPandas()
-    trip_cities = set(read_raw(spark, source, "fact_trips").select("city_id")
-                      .distinct().toPandas()["city_id"])
-    named = cities[cities["city_id"].isin(trip_cities)]["city_name"]
-    assert len(first) == named.nunique(dropna=False)
+    assert len(first) == cities["city_name"].nunique(dropna=False)  # a city without trips is in demand too, with 0
     assert set(first["segment"]) <= {1, 2, 3}
     assert first.sort_values("city_name", na_position="first").reset_index(drop=True)[
         ["city_name", "segment"]].equals(
