@@ -106,12 +106,11 @@ def test_anomaly_scores_match_a_numpy_fit(spark, data_root):
     raw = read_raw(spark, source, "fact_trips").toPandas()
     raw["city"] = raw["city_id"].str.strip().str.upper()
     usable = raw[raw["fare_amount"].notna() & (raw["distance_travelled_km"] > 0)]
-    # Refunds and stuck meters are scored, but say nothing about prices.
+    # Refunds and stuck meters are scored, but say nothing about prices. Each delivered record counts.
     sound = usable[usable["fare_amount"].astype(float).between(0, 99999.98)]
-    unique = sound.drop_duplicates(subset=list(raw.columns[:10]))
     scored = models.fare_anomaly_scoring(spark, source).toPandas()
     assert len(scored) == len(usable[usable["city"].isin(scored["city_id"].unique())])
-    for city, group in unique.groupby("city"):
+    for city, group in sound.groupby("city"):
         x = group["distance_travelled_km"].astype(float).to_numpy()
         y = group["fare_amount"].astype(float).to_numpy()
         if len(set(x)) < 2:
