@@ -11,14 +11,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from ridelens.plans import (
-    approx, builders, demand, fares, loyalty, meters, models, outings, passengers, quality, targets,
+    approx, builders, city_ids, demand, fares, loyalty, meters, models, outings, passengers, quality, targets,
 )
 from ridelens.sources import catalog, increments, loaders, mart, refresh
-from ridelens.streaming import matching, trips
+from ridelens.streaming import live, matching, trips
 
-MODULES = (approx, builders, demand, fares, loyalty, meters, models, outings, passengers, quality,
+MODULES = (approx, builders, city_ids, demand, fares, loyalty, meters, models, outings, passengers, quality,
            targets, catalog, increments, loaders, mart, refresh,
-           matching, trips)
+           live, matching, trips)
 
 
 def oracle_statements() -> dict[str, tuple[Callable, str]]:
