@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelens.llm.hashing import pair, text_blocks
@@ -15,6 +15,7 @@ from ridelens.session import work_dir
 
 EDGE = np.uint64(1)  # stands before the first and after the last word
 SCORE_WORDS = 100_000  # scored at a time, which bounds a task's memory beside the model
+STEPS = 1_000  # thresholds lie on a grid of this many steps for each factor of e, so they are exact to 0.1 %
 STUTTER = np.uint64(2)  # stands for the third and any later word of a run of one word
 
 
@@ -56,22 +57,28 @@ def _discount(column: str, by: list[float]) -> Column:
     return F.when(F.col(column) == 1, by[0]).when(F.col(column) == 2, by[1]).otherwise(by[2])
 
 
+def _discounted(column: str, by: list[float]) -> Column:
+    """Sum of the discounts of a group, from whole counts, so that the order of rows cannot change it."""
+    n = F.col(column)
+    return F.count_if(n == 1) * by[0] + F.count_if(n == 2) * by[1] + F.count_if(n > 2) * by[2]
+
+
 def train_model(trusted: DataFrame) -> dict[str, np.ndarray]:
     """Interpolated modified Kneser-Ney bigram model of the texts, as sorted lookup arrays.
 
     Counts are grouped and joined in shards of their n-grams. The result comes to the driver, so the
-    caller bounds the number of texts.
+    caller bounds the number of texts and their length.
     """
     counts = trusted.select("text").mapInPandas(_count_transitions, "context long, word long, n long")
     counts = counts.groupBy("context", "word").agg(F.sum("n").alias("n")).checkpoint()
     by = _discounts(counts, "n")
     contexts = counts.groupBy("context").agg(
-        F.sum("n").alias("total"), (F.sum(_discount("n", by)) / F.sum("n")).alias("backoff")
+        F.sum("n").alias("total"), (_discounted("n", by) / F.sum("n")).alias("backoff")
     )
     seen = counts.join(contexts, "context").select("context", "word", ((F.col("n") - _discount("n", by)) / F.col("total")).alias("p"))
     words = counts.groupBy("word").agg(F.count("*").alias("continued"))
     by = _discounts(words, "continued")
-    types, kinds, spare = words.agg(F.sum("continued"), F.count("*"), F.sum(_discount("continued", by))).first()
+    types, kinds, spare = words.agg(F.sum("continued"), F.count("*"), _discounted("continued", by)).first()
     if not types:
         raise ValueError("no trusted text to learn from")
     unknown = spare / types / (kinds + 1)
@@ -120,14 +127,30 @@ def perplexity(spark: SparkSession, model: dict[str, np.ndarray], text: Column)
     return score(text)
 
 
+def _quantiles(scores: DataFrame, quantile: float) -> dict[str | None, float]:
+    """The quantile of `perplexity` in each language, and of all scores under None.
+
+    Scores are counted on a fine grid; counts add up alike however the rows are spread over tasks.
+    """
+    steps = scores.where("perplexity is not null").groupBy("lang", F.floor(F.log("perplexity") * STEPS).alias("step"))
+    steps = steps.agg(F.count("*").alias("n"))
+    overall = steps.groupBy(F.lit(None).cast("string").alias("lang"), "step").agg(F.sum("n").alias("n"))
+    group = Window.partitionBy("lang")
+    reached = F.sum("n").over(group.orderBy("step")) >= quantile * F.sum("n").over(group)
+    found = steps.where("lang is not null").unionByName(overall).withColumn("reached", reached).where("reached")
+    return {r["lang"]: float(np.exp((r["step"] + 1) / STEPS)) for r in found.groupBy("lang").agg(F.min("step").alias("step")).collect()}
+
+
 def score_quality(
-    docs: DataFrame, labels: DataFrame, training_docs: int = 8_000, quantile: float = 0.998, slack: float = 1.0
+    docs: DataFrame, labels: DataFrame, training_docs: int = 8_000, training_chars: int = 100_000_000,
+    quantile: float = 0.998, slack: float = 1.0
 ) -> DataFrame:
     """Add `perplexity`, the language's `threshold`, and `keep` to the documents.
 
     labels: `doc_id`, `quality` (1: trusted). The model learns from a bounded sample of trusted
-    documents, at most `training_docs` and half of them, by a hash of their ids. All documents are
-    scored. The threshold of a language is the given quantile of the perplexities of all its trusted
+    documents, at most `training_docs` and half of them, by a hash of their ids; whole documents are taken
+    while those before them hold fewer than `training_chars` characters. This bounds the model, which
+    every task holds. All documents are scored. The threshold of a language is the given quantile of the perplexities of all its trusted
     documents outside the sample, times `slack`; languages without any, null included, use that of all
     languages. Documents without words have no perplexity and are not kept. Without any trusted text
     nothing can be judged: all documents are kept, without figures. Added columns replace existing
@@ -137,8 +160,10 @@ def score_quality(
     work_dir(spark)
     trusted = labels.where("quality = 1").select("doc_id").distinct()
     order = F.xxhash64("doc_id")
-    sample = trusted.join(docs.where("text is not null").select("doc_id"), "doc_id", "left_semi").where(F.pmod(order, F.lit(2)) == 0)
-    sample = sample.orderBy(order, "doc_id").limit(training_docs).checkpoint()
+    sizes = docs.where("text is not null").groupBy("doc_id").agg(F.sum(F.length("text")).alias("size"))
+    sample = trusted.join(sizes, "doc_id").where(F.pmod(order, F.lit(2)) == 0).orderBy(order, "doc_id").limit(training_docs)
+    before = F.sum("size").over(Window.orderBy(order, "doc_id")) - F.col("size")  # over the bounded sample only
+    sample = sample.withColumn("before", before).where(F.col("before") < training_chars).select("doc_id").checkpoint()
     if sample.isEmpty():
         unknown = F.lit(None).cast("double")
         return docs.withColumns({"perplexity": unknown, "threshold": unknown, "keep": F.lit(True)})
@@ -147,13 +172,11 @@ def score_quality(
     held_out = trusted.join(F.broadcast(sample), "doc_id", "left_anti")
     # Scored before the join, so that figures are shuffled and never texts; a semi join would sink below the scores.
     held_out = docs.select("doc_id", "lang", score.alias("perplexity")).join(held_out, "doc_id").select("lang", "perplexity").checkpoint()
-    limit = F.percentile_approx("perplexity", quantile, 10_000) * slack
-    limits = held_out.where("lang is not null").groupBy("lang").agg(limit.alias("limit"))
-    limits = {r["lang"]: r["limit"] for r in limits.unionByName(held_out.select(F.lit(None).cast("string").alias("lang"), limit.alias("limit"))).collect()}
+    limits = {lang: value * slack for lang, value in _quantiles(held_out, quantile).items()}
     overall = limits.pop(None, None)
     chosen = F.lit(overall)
     for lang, value in limits.items():
-        chosen = F.when(F.col("lang") == lang, value if value is not None else overall).otherwise(chosen)
+        chosen = F.when(F.col("lang") == lang, value).otherwise(chosen)
     return docs.withColumn("perplexity", score).withColumn("threshold", chosen.cast("double")).withColumn(
         "keep", F.coalesce(F.col("perplexity") <= F.coalesce("threshold", F.lit(float("inf"))), F.lit(False))
     )

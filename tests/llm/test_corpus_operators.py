@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ridelens.llm import hashing, licenses, mixing, pitman_yor, pseudonyms
 from ridelens.llm.decontamination import ItemIndex, find_items, similarity
@@ -17,7 +18,7 @@ from ridelens.llm.mixing import capped_targets, mix_sources
 from ridelens.llm.ngram_join import similar_documents
 from ridelens.llm.pitman_yor import score_texts
 from ridelens.llm.pseudonyms import permute, pseudonymise, with_pseudonyms
-from ridelens.llm.quality import score_quality
+from ridelens.llm.quality import _quantiles, score_quality
 from ridelens.llm.repeats import remove_repeats
 from ridelens.llm.sharding import assign_shards, number_slots
 from ridelens.llm.vector_join import similar_vectors
@@ -213,3 +214,23 @@ def test_empty_tables(spark, empty):
         assert job(empty).count() == 0
     assert similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
     assert hashing.shingles(np.array([], np.uint64)).size == 0
+
+
+def test_quality_thresholds_are_quantiles_and_do_not_depend_on_partitions(spark):
+    rng = np.random.default_rng(5)
+    rows = [("de" if i % 3 else "fr", float(v)) for i, v in enumerate(rng.lognormal(5, 1, 900))] + [(None, 9.0), ("xx", None)]
+    frame = spark.createDataFrame(rows, "lang string, perplexity double")
+    found = _quantiles(frame.repartition(7), 0.9)
+    assert found == _quantiles(frame.coalesce(1), 0.9) and set(found) == {"de", "fr", None}
+    for lang, limit in found.items():
+        values = sorted(v for k, v in rows if v is not None and lang in (k, None))
+        exact = values[int(np.ceil(0.9 * len(values))) - 1]
+        assert exact <= limit <= exact * 1.0011
+
+
+def test_quality_model_learns_from_whole_documents_up_to_its_bound(spark):
+    docs = [(i, f"the cat number {i} sat on the mat and saw a dog", "en") for i in range(60)] + [(60, "qx zv kk " * 5, "en")]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(60)], "doc_id long, quality int")
+    one, most = (score_quality(frame, labels, training_chars=n).agg(F.avg("perplexity")).first()[0] for n in (1, 10_000))
+    assert one > most
