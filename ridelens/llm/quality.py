@@ -124,7 +124,8 @@ def perplexity(spark: SparkSession, model: dict[str, np.ndarray], text: Column)
                 out[first : first + len(counts)] = np.where(counts > 0, np.exp(-sums / (counts + 1)), np.nan)
             yield pd.Series(out).where(~np.isnan(out), None).astype("Float64")
 
-    return score(text)
+    # Otherwise a filter on the scores would be moved below them and score every text a second time.
+    return score.asNondeterministic()(text)
 
 
 def _quantiles(scores: DataFrame, quantile: float) -> dict[str | None, float]:
