@@ -142,6 +142,14 @@ def test_language_model_knows_the_frequency_of_every_word(docs, monkeypatch):
     assert {r["doc_id"]: r["score"] for r in score_texts(docs).collect()} == pytest.approx(whole, abs=1e-3)
 
 
+def test_language_model_does_not_depend_on_how_the_work_is_divided(spark, monkeypatch):
+    texts = [(i, " ".join(RNG.choice(["the", "a", "of", *"bcdefghijklmnopqrstuvwxyz"]) for _ in range(60))) for i in range(300)]
+    frame = spark.createDataFrame(texts, "doc_id long, text string")
+    whole = {r["doc_id"]: r["score"] for r in score_texts(frame).collect()}
+    monkeypatch.setattr(pitman_yor, "GROUP_TOKENS", 150)
+    assert {r["doc_id"]: r["score"] for r in score_texts(frame).collect()} == pytest.approx(whole, abs=1e-3)
+
+
 def test_pseudonyms(docs):
     assert sorted(permute(i, 500, b"k", "x") for i in range(500)) == list(range(500))
     # Made-up personal values.
