@@ -19,6 +19,19 @@ from ridelens.sources.tables import Tables, broadcast_if_bounded, tables_job
 # A longer ride is a meter left running.
 MAX_RIDE_SECONDS = 12 * 3600
 
+ROWS_PER_TASK = 500_000
+
+
+def different_readings(readings: DataFrame, keep: Column) -> DataFrame:
+    """Readings for which `keep` holds, copies removed, in tasks of about half a million rows however many there are.
+
+    Readings hardly repeat, so they are dealt by the whole row before copies are looked for: looking on
+    both sides of the shuffle would hold every row of a file's split in memory for nothing. The count that
+    sets the number of tasks reads no rows of a Parquet table.
+    """
+    tasks = -(-readings.count() // ROWS_PER_TASK) or 1
+    return readings.filter(keep).repartition(tasks, *readings.columns).distinct()
+
 
 def _rode() -> Column:
     """True for readings with a begin and a plausible length."""
@@ -109,7 +122,7 @@ def peak_concurrent_trips(tables: Tables) -> DataFrame:
     """
     end = F.timestamp_add("SECOND", F.col("duration_s"), F.col("pickup_at"))
     last = F.timestamp_add("MICROSECOND", F.lit(-1), F.col("end"))
-    rides = (tables.meter.filter(_rode()).distinct().withColumn("end", end)
+    rides = (different_readings(tables.meter, _rode()).withColumn("end", end)
              .withColumn("day", F.explode(F.sequence(F.to_date("pickup_at"), F.to_date(last)))))
     begin = F.greatest("pickup_at", F.col("day").cast("timestamp_ntz"))
     steps = F.array(F.struct(begin.alias("at"), F.lit(1).alias("step")),

@@ -113,3 +113,10 @@ def test_target_tables_with_real_dates_load_like_text(spark, tmp_path):
     for name, frames in (("text", (trips, riders)), ("dates", typed)):
         got = loaders.load_target_tables(*frames, rated, str(tmp_path / name))
         assert [tuple(r) for r in got.collect()] == expected
+
+
+def test_copies_of_readings_are_removed_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(meters, "ROWS_PER_TASK", 10)
+    rides = [(f"T{i % 90}", "AA01", dt.datetime(2024, 3, 1, 12), 60 + i % 2) for i in range(180)]
+    found = meters.different_readings(spark.createDataFrame(rides, RAW_SCHEMAS["trip_meter"]), F.col("duration_s") == 60)
+    assert found.rdd.getNumPartitions() == 18 and found.count() == 45
