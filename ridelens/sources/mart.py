@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.dates import day_type_of, month_start
-from ridelens.functions.keys import normalize_city_id
+from ridelens.functions.keys import normalize_city_id, row_key
 from ridelens.functions.sql import sql_canonical_city, sql_day
 from ridelens.plans.meters import once_per_id
 from ridelens.sources.loaders import (
@@ -18,6 +18,22 @@ MART_COLUMNS = ("source", "trip_id", "date", "month", "day_type", "city_id", "ci
                 "distance_km", "fare_amount", "passenger_rating", "driver_rating", "pickup_at", "duration_s", "ingested_at")
 
 
+def single_readings(trips: DataFrame, meter: DataFrame) -> DataFrame:
+    """Pickup and duration of the trip ids that stand for one trip and one reading, copies aside.
+
+    Both tables are grouped in one pass, each row as a hash: an id stands for one row if its least and
+    greatest hash are the same.
+    """
+    none = F.lit(None)
+    rows = trips.select("trip_id", row_key(trips.columns).alias("trip"), none.cast("long").alias("reading"),
+                        none.cast("timestamp_ntz").alias("pickup_at"), none.cast("int").alias("duration_s")).unionByName(
+        meter.select("trip_id", none.cast("long").alias("trip"), row_key(meter.columns).alias("reading"), "pickup_at", "duration_s"))
+    ends = [end(c).alias(f"{name}_{c}") for c in ("trip", "reading") for name, end in (("least", F.min), ("most", F.max))]
+    return (rows.filter("trip_id IS NOT NULL").groupBy("trip_id")
+            .agg(*ends, F.max("pickup_at").alias("pickup_at"), F.max("duration_s").alias("duration_s"))
+            .filter("least_trip = most_trip AND least_reading = most_reading").select("trip_id", "pickup_at", "duration_s"))
+
+
 def build_trip_mart(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load both trip feeds, attach city names and meter readings, and write one row per different trip.
 
@@ -26,9 +42,11 @@ def build_trip_mart(spark: SparkSession, source_dir: str, target_dir: str | None
     rows. The mart is partitioned by month, by which reports read it.
     """
     target = target_dir or default_target(spark, source_dir)
-    readings = once_per_id(read_raw(spark, source_dir, "fact_trips")).select("trip_id").join(
-        once_per_id(read_raw(spark, source_dir, "trip_meter")).select("trip_id", "pickup_at", "duration_s"), "trip_id")
-    app = load_trips(spark, source_dir, target).distinct().withColumn("source", F.lit("app")).join(readings, "trip_id", "left")
+    readings = single_readings(*(read_raw(spark, source_dir, name) for name in ("fact_trips", "trip_meter")))
+    loaded = load_trips(spark, source_dir, target)
+    # Copies share their id, so they are removed where the join has brought them, without another shuffle.
+    app = loaded.filter("trip_id IS NOT NULL").join(readings, "trip_id", "left").distinct().unionByName(
+        loaded.filter("trip_id IS NULL").distinct(), allowMissingColumns=True).withColumn("source", F.lit("app"))
     phone = load_trip_csv(spark, source_dir, target).distinct().withColumn("source", F.lit("phone"))
     cities = read_raw(spark, source_dir, "dim_city").distinct()
     trips = (app.unionByName(phone, allowMissingColumns=True)

@@ -38,6 +38,17 @@ def test_mart_holds_each_different_trip_once_with_its_reading(spark, tmp_path):
     assert loaders.quarantine(spark, str(tmp_path / "out"), "trip_csv").count() == 1
 
 
+def test_ids_of_one_trip_and_one_reading_are_found_in_one_shuffle(spark, capsys):
+    rated = [(*trip(3)[:7], *ratings, NOON) for ratings in ((None, 5), (5, None))]  # differ in where the null stands
+    trips = spark.createDataFrame([trip(1), trip(1), trip(2), trip(None), *rated, trip(4)], RAW_SCHEMAS["fact_trips"])
+    meter = spark.createDataFrame([("T1", "AA01", NOON, None), ("T2", "AA01", NOON, 5), ("T2", "AA01", NOON, None), ("T3", "AA01", NOON, 5),
+                                   (None, "AA01", NOON, 5), ("T5", "AA01", NOON, 5)], RAW_SCHEMAS["trip_meter"])
+    found = mart.single_readings(trips, meter)
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert [tuple(r) for r in found.collect()] == [("T1", NOON, None)]
+
+
 def test_repaired_trips_join_the_loaded_ones(spark, tmp_path):
     trips = [trip(1), trip(2, date="x"), trip(2, date="x"), trip(3, city="ZZ99"), trip(4, date=None, city="?"),
              trip(5, date="x"), trip(6, date="x"), trip(6, date="y"), trip(None, date="x"), trip(7, city="ZZ99")]
