@@ -5,13 +5,15 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ridelens.llm import hashing, licenses, mixing, pitman_yor, pseudonyms
+from ridelens.llm import hashing, licenses, mixing, pitman_yor, pseudonyms, repeats
 from ridelens.llm.decontamination import ItemIndex, find_items, similarity
 from ridelens.llm.licenses import license_matches
 from ridelens.llm.mixing import capped_targets, mix_sources
@@ -54,7 +56,9 @@ def test_similar_documents(docs):
         assert got[i] == (len(s), min(linked, default=i))
 
 
-def test_repeats(docs):
+@pytest.mark.parametrize("frequent", [1, repeats.FREQUENT])
+def test_repeats(docs, monkeypatch, frequent):
+    monkeypatch.setattr(repeats, "FREQUENT", frequent)
     got = {r["doc_id"]: r for r in remove_repeats(docs).collect() if r["doc_id"] is not None}
     data = {i: (t or "").encode() for i, t in enumerate(TEXTS)}
     starts = [b[k : k + 400] for b in data.values() for k in range(len(b) - 399)]
@@ -67,6 +71,19 @@ def test_repeats(docs):
         assert (got[i]["n_removed"], got[i]["kept_sha256"]) == (len(gone), hashlib.sha256(kept).hexdigest())
 
 
+def test_sorting_repeats_takes_bounded_memory():
+    rng = np.random.default_rng(3)
+    stretches = [rng.bytes(600) for _ in range(10_000)]
+    stretches[1::2] = [s[:500] + bytes(255 - b for b in s[500:]) for s in stretches[::2]]
+    columns = {"gram": np.arange(10_000) // 2, "row_key": np.arange(10_000), "first": 0, "anchor": 200, "bytes": stretches}
+    tracemalloc.start()
+    found = pd.concat(repeats._resolve(400)(iter([pd.DataFrame(columns)])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(found["row_key"]) == list(range(10_000)) and set(found["first"]) == {0} and set(found["last"]) == {100}
+    assert peak < 100e6
+
+
 def test_benchmark_items(spark, docs):
     items = spark.createDataFrame([(1, " ".join(BASE.split()[20:60]).replace("s", "S") + "!"), (2, prose(40)), (3, None), (4, "")], "item_id long, text string")
     item, expected = BASE.split()[20:60], set()
