@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 import tracemalloc
 import zlib
 
@@ -167,6 +168,32 @@ def test_language_model_does_not_depend_on_how_the_work_is_divided(spark, monkey
     assert {r["doc_id"]: r["score"] for r in score_texts(frame).collect()} == pytest.approx(whole, abs=1e-3)
 
 
+def test_seating_many_words_takes_little_more_time_for_one_very_frequent_word():
+    counts, times = np.full(1_000_000, 2), []
+    for most in (2, 10_000_000):
+        counts[0], runs = most, []
+        for _ in range(3):
+            begun = time.process_time()
+            pitman_yor._seat(counts, np.full(len(counts), 0.1))
+            runs.append(time.process_time() - begun)
+        times.append(min(runs))
+    assert times[1] < 2 * times[0]
+
+
+def test_words_missing_from_a_list():
+    values = np.random.default_rng(2).integers(0, 1 << 63, 300, dtype=np.uint64)
+    values = np.r_[values, values]
+    assert pitman_yor._missing(np.sort(values[:200]), values).tolist() == [*range(200, 300), *range(500, 600)]
+    assert pitman_yor._missing(values[:0], values[:0]).size == 0
+
+
+@pytest.mark.parametrize("top", [50, 1 << 62])
+def test_distinct_values_and_their_places(top):
+    values = np.random.default_rng(2).integers(0, top, 1000)
+    for found, expected in zip(pitman_yor._distinct(values), np.unique(values, return_inverse=True)):
+        assert found.tolist() == expected.tolist()
+
+
 def test_pseudonyms(docs):
     assert sorted(permute(i, 500, b"k", "x") for i in range(500)) == list(range(500))
     # Made-up personal values.
